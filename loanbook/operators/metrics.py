@@ -26,25 +26,39 @@ from loanbook.schemas import LOAN_FIELDS
 
 
 def payment_days(payments: DataFrame) -> DataFrame:
-    """One row per (LoanID, PaymentDate text) of distinct payments with a LoanID.
-
-    ``payments`` counts the records of the day, ``principal`` and ``amount`` are exact
-    sums (NULL when every value is NULL), and ``pay_date`` is the parsed date or NULL
-    when the text is not a real ``yyyy-MM-dd`` day. Map-side partial aggregation keeps
-    the shuffle small.
+    """One row per (LoanID, PaymentDate text) of distinct payments.
+
+    ``payments`` counts the records of the day, ``principal``, ``amount`` and
+    ``interest`` are exact sums (NULL when every value is NULL), ``positive`` tells
+    whether some record paid more than zero, and ``pay_date`` is the parsed date or
+    NULL when the text is not a real ``yyyy-MM-dd`` day. A NULL LoanID forms its own
+    rows, which joins on LoanID drop. Map-side partial aggregation keeps the shuffle
+    small.
     """
     return (
-        payments.where(F.col("LoanID").isNotNull())
-        .groupBy("LoanID", "PaymentDate")
+        payments.groupBy("LoanID", "PaymentDate")
         .agg(
             F.count(F.lit(1)).alias("payments"),
             money_sum("PrincipalPayment").alias("principal"),
             money_sum("PaymentAmount").alias("amount"),
+            money_sum("InterestPayment").alias("interest"),
+            F.max(F.col("PaymentAmount") > 0).alias("positive"),
         )
         .withColumn("pay_date", strict_date("PaymentDate"))
     )
 
 
+def payments_with_day_attributes(payments: DataFrame, day_rows: DataFrame) -> DataFrame:
+    """Joins payment records to rows keyed by (LoanID, PaymentDate).
+
+    Loan-level attributes are first attached to the few payment-day rows of each
+    loan; only then are individual payments joined, on LoanID and PaymentDate
+    together. A loan holding a large share of all payments is thereby spread over
+    as many join keys as it has payment dates, instead of landing in one task.
+    """
+    return payments.join(day_rows, ["LoanID", "PaymentDate"])
+
+
 def _late_days(days: DataFrame) -> DataFrame:
     late = days_past_due_day("pay_date", "MonthlyPaymentDay")
     return days.withColumn("late", F.when(late > 0, late))
@@ -68,17 +82,20 @@ def principal_balance(loans: DataFrame, days: DataFrame) -> DataFrame:
 def late_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Every (payment, loan record) pair paid after the loan's monthly due day.
 
-    Only the day of month counts. Repeated pairs are kept. This lists individual
-    payments, so the join sees a loan's every payment; adaptive execution splits a
-    skewed loan's partition across tasks.
+    Only the day of month counts. Repeated pairs are kept. Lateness is decided on
+    payment days, and the late days are then joined to the individual payments.
     """
-    pay = payments.where(F.col("LoanID").isNotNull()).withColumn("pay_date", strict_date("PaymentDate"))
-    pairs = pay.join(loans.select("LoanID", "BorrowerID", "MonthlyPaymentDay", "EMIAmount"), "LoanID")
+    days = payments.select("LoanID", "PaymentDate").distinct().withColumn("pay_date", strict_date("PaymentDate"))
     late = days_past_due_day("pay_date", "MonthlyPaymentDay")
-    return pairs.where(late > 0).select(
+    late_days = (
+        days.join(loans.select("LoanID", "BorrowerID", "MonthlyPaymentDay", "EMIAmount"), "LoanID")
+        .where(late > 0)
+        .select("LoanID", "PaymentDate", "BorrowerID", late.alias("PaymentLateDays"), "EMIAmount")
+    )
+    return payments_with_day_attributes(payments.select("LoanID", "PaymentDate"), late_days).select(
         "BorrowerID",
         "LoanID",
-        late.alias("PaymentLateDays"),
+        "PaymentLateDays",
         "EMIAmount",
         daily_penalty("EMIAmount").alias("Penalty"),
     )
