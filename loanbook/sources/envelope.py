@@ -18,16 +18,25 @@ CORRUPT = "_corrupt_record"
 
 
 def json_envelope_scan(
-    spark: SparkSession, path: str, root_key: str, record: T.StructType, mode: str = "FAILFAST"
+    spark: SparkSession,
+    path: str,
+    root_key: str,
+    record: T.StructType,
+    mode: str = "FAILFAST",
+    recursive: bool = False,
 ) -> DataFrame:
     """One row per array element of every envelope file under ``path`` (files, folders or globs).
 
     Each file is one multi-line JSON document, so one task parses one file; scale
     comes from many moderate files. ``FAILFAST`` makes a malformed file fail the read
     instead of silently giving no rows. A NULL element gives a row of NULL fields.
+    ``recursive`` reads every file below ``path`` without inferring partitions.
     """
     schema = envelope_schema(root_key, record)
-    env = spark.read.schema(schema).option("multiLine", True).option("mode", mode).json(path)
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", mode)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    env = reader.json(path)
     return env.select(F.explode(F.col(root_key)).alias("_r")).select("_r.*")
 
 
