@@ -6,6 +6,8 @@ all columns, so Spark combines map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,35 +30,39 @@ def split_location(customers: DataFrame, location: str = "CustomerLocation") ->
     return customers.select(*others, *[F.col(f"{location}.{f}").alias(f) for f in LOCATION_FIELDS])
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Customers with the location split out, names capitalized per word, repeats removed.
 
     Names are capitalized before de-duplication, so records that differ only in the
-    case of the name collapse into one.
+    case of the name collapse into one. ``by`` names columns (such as ``load_date``)
+    kept in front and taking part in the de-duplication.
     """
-    flat = split_location(raw.select("CustomerID", "CustomerName", "CustomerLocation"))
+    flat = split_location(raw.select(*by, "CustomerID", "CustomerName", "CustomerLocation"))
     return flat.withColumn("CustomerName", capitalize_words("CustomerName")).dropDuplicates()
 
 
-def distinct_loans(raw: DataFrame) -> DataFrame:
+def distinct_loans(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct loan records over the eleven loan fields.
 
     The rows are hash-partitioned by LoanID first: that satisfies the
     de-duplication's distribution (LoanID is one of its keys) and is exactly the
     layout the joins with payments need, so one shuffle serves both. A LoanID has
-    only a handful of records, so this partitioning cannot be skewed.
+    only a handful of records, so this partitioning cannot be skewed. ``by`` names
+    columns kept in front and taking part in the de-duplication.
     """
-    return raw.select(*LOAN_FIELDS).repartition("LoanID").dropDuplicates()
+    return raw.select(*by, *LOAN_FIELDS).repartition("LoanID").dropDuplicates()
 
 
 def distinct_payments(raw: DataFrame) -> DataFrame:
     """Distinct repayment records over the six record fields.
 
-    Re-sent files and repeats inside a file count once. The shuffle hashes the
-    whole record, so a loan holding a large share of all payments is still spread
-    over every partition.
+    Re-sent files and repeats inside a file count once. Rows are hash-partitioned
+    by (LoanID, PaymentDate) before de-duplication: that layout satisfies the
+    de-duplication and every later grouping by loan and payment day, so both share
+    one shuffle. A loan holding a large share of all payments is spread over as
+    many partitions as it has payment dates.
     """
-    return raw.select(*REPAYMENT_FIELDS).dropDuplicates()
+    return raw.select(*REPAYMENT_FIELDS).repartition("LoanID", "PaymentDate").dropDuplicates()
 
 
 def clean_repayments(raw: DataFrame) -> DataFrame:

@@ -88,9 +88,12 @@ def key_is_null(keys: Sequence[str] = HISTORY_KEY) -> Column:
     return _any([F.col(k).isNull() for k in keys])
 
 
-def rejected_rows(snapshot: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
-    """Snapshot rows a merge refuses, with ``reason``: a NULL key part, else a repeated key."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+def rejected_rows(snapshot: DataFrame, keys: Sequence[str] = HISTORY_KEY, by: Sequence[str] = ()) -> DataFrame:
+    """Snapshot rows a merge refuses, with ``reason``: a NULL key part, else a repeated key.
+
+    ``by`` names columns that tell several stacked snapshots apart.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(*by, *keys))
     reason = F.when(key_is_null(keys), F.lit("null_key")).when(n > 1, F.lit("repeated_key"))
     return snapshot.withColumn("reason", reason).where(F.col("reason").isNotNull())
 

@@ -9,6 +9,8 @@ summed as exact decimals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from loanbook.functions import (
     penalty_owed,
     strict_date,
     to_double,
+    utc_instant,
 )
-from loanbook.schemas import LOAN_FIELDS
+from loanbook.schemas import LOAN_FIELDS, REPAYMENT_FIELDS
+from loanbook.sources.tables import as_date
 
 
 def payment_days(payments: DataFrame) -> DataFrame:
@@ -48,6 +52,55 @@ def payment_days(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_days_by_load(records: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """Payment days of every load at once, from landed repayment records.
+
+    A load sees the distinct records landed before its date, so a distinct record
+    belongs to every load after the first copy of it landed. Records are
+    de-duplicated once, tagged with the first load that sees them, summed per
+    (LoanID, PaymentDate, first load), and the sums are then carried forward to
+    each later load. The largest table is read and shuffled once however many
+    loads are computed, and every step after the one shuffle keeps its
+    (LoanID, PaymentDate) partitioning.
+    """
+    loads = sorted(as_date(d) for d in loads)
+    first = (
+        records.select(*REPAYMENT_FIELDS, "landed_at")
+        .repartition("LoanID", "PaymentDate")
+        .groupBy(*REPAYMENT_FIELDS)
+        .agg(F.min("landed_at").alias("first_landed"))
+    )
+    first_load = None
+    for d in loads:
+        cond = F.col("first_landed") < F.lit(utc_instant(d))
+        first_load = F.when(cond, F.lit(d)) if first_load is None else first_load.when(cond, F.lit(d))
+    per_first = (
+        first.withColumn("first_load", first_load)
+        .where(F.col("first_load").isNotNull())
+        .groupBy("LoanID", "PaymentDate", "first_load")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            money_sum("PrincipalPayment").alias("principal"),
+            money_sum("PaymentAmount").alias("amount"),
+            money_sum("InterestPayment").alias("interest"),
+            F.max(F.col("PaymentAmount") > 0).alias("positive"),
+        )
+    )
+    later = F.filter(F.array(*[F.lit(d) for d in loads]), lambda d: d >= F.col("first_load"))
+    expanded = per_first.withColumn("load_date", F.explode(later))
+    return (
+        expanded.groupBy("load_date", "LoanID", "PaymentDate")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("principal").alias("principal"),
+            F.sum("amount").alias("amount"),
+            F.sum("interest").alias("interest"),
+            F.max("positive").alias("positive"),
+        )
+        .withColumn("pay_date", strict_date("PaymentDate"))
+    )
+
+
 def payments_with_day_attributes(payments: DataFrame, day_rows: DataFrame) -> DataFrame:
     """Joins payment records to rows keyed by (LoanID, PaymentDate).
 
@@ -137,28 +190,30 @@ def partial_payment_days(loans: DataFrame, days: DataFrame) -> DataFrame:
     return flagged.groupBy("LoanID").agg(F.countDistinct("pay_date").alias("PartitialPymntDaysCnt"))
 
 
-def loan_record_metrics(loans: DataFrame, days: DataFrame) -> DataFrame:
+def loan_record_metrics(loans: DataFrame, days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The eleven loan fields plus the four detail metrics, one row per loan record.
 
     For a loan record and the payment days of its LoanID: principal left is the
     amount minus the principal paid; late days sum the positive differences between
     payment day of month and due day; the penalty owed is 2.5 % of the EMI per late
     day; partial days count dates whose total is above zero and below the EMI.
-    Metrics without data are NULL. The join and the grouping share the LoanID
-    partitioning of ``distinct_loans``.
+    Metrics without data are NULL. ``by`` names columns (such as ``load_date``)
+    that both inputs carry and that take part in the join and the grouping.
     """
-    joined = _late_days(loans.join(days, "LoanID", "left"))
+    by = list(by)
+    joined = _late_days(loans.join(days, [*by, "LoanID"], "left"))
     partial = (
         F.col("pay_date").isNotNull()
         & (F.col("amount") > 0)
         & (F.col("amount") < money("EMIAmount"))
     )
-    per_record = joined.groupBy(*LOAN_FIELDS).agg(
+    per_record = joined.groupBy(*by, *LOAN_FIELDS).agg(
         F.sum("principal").alias("paid"),
         F.sum(F.col("late") * F.col("payments")).alias("late_days"),
         F.count(F.when(partial, F.lit(1))).alias("partial_days"),
     )
     return per_record.select(
+        *by,
         *LOAN_FIELDS,
         to_double(F.col("LoanAmount").cast("decimal(20,0)") - F.col("paid")).alias("PrincipalBalPymntLeft"),
         penalty_owed("EMIAmount", "late_days").alias("TotalPenaltyPaid"),

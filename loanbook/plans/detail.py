@@ -6,15 +6,13 @@ returns a lazy DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import cleaning, detail, metrics
 from loanbook.plans.inputs import all_payments, load_inputs
 from loanbook.plans.schedule import DAILY_LOADS, LATEST_LOAD
-from loanbook.sources.tables import as_date
+from loanbook.sources import tables
 
 
 def clean_customers(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
@@ -69,10 +67,19 @@ def loan_maturity(spark: SparkSession, data_dir: str, load_date: str = LATEST_LO
     return metrics.loan_maturity(load_inputs(spark, data_dir, load_date).loans)
 
 
+def loan_detail_of_loads(spark: SparkSession, data_dir: str, loads) -> DataFrame:
+    """Unordered loan detail of several loads, stacked with ``load_date`` in front."""
+    return detail.loan_detail_by_load(
+        tables.read_table(spark, data_dir, tables.BORROWER_SNAPSHOTS),
+        tables.read_table(spark, data_dir, tables.LOAN_SNAPSHOTS),
+        tables.read_table(spark, data_dir, tables.REPAYMENT_RECORDS),
+        loads,
+    )
+
+
 def loan_detail_of_load(spark: SparkSession, data_dir: str, load_date: str) -> DataFrame:
     """Unordered loan detail of one load."""
-    inputs = load_inputs(spark, data_dir, load_date)
-    return detail.loan_detail(inputs.customers, inputs.loans, inputs.payments)
+    return loan_detail_of_loads(spark, data_dir, [load_date]).drop("load_date")
 
 
 def loan_detail(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
@@ -81,9 +88,5 @@ def loan_detail(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD
 
 
 def loan_detail_by_load(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
-    """The loan detail of every daily load, stacked with its load date."""
-    parts = [
-        loan_detail_of_load(spark, data_dir, d).select(F.lit(as_date(d)).alias("load_date"), "*")
-        for d in loads
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """The loan detail of every daily load, stacked with its load date, from one plan."""
+    return loan_detail_of_loads(spark, data_dir, loads)

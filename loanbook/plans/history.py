@@ -8,15 +8,13 @@ as a lazy read of the written version.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions import utc_date, utc_instant
 from loanbook.operators import history as hist
 from loanbook.plans import loads as L
-from loanbook.plans.detail import loan_detail_of_load
+from loanbook.plans.detail import loan_detail_of_load, loan_detail_of_loads
 from loanbook.plans.schedule import DAILY_LOADS
 from loanbook.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, HISTORY_DDL, HISTORY_KEY
 from loanbook.sources import tables
@@ -29,8 +27,8 @@ def _by_borrower(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("BorrowerID").asc_nulls_first())
 
 
-def _detail_of(spark: SparkSession, data_dir: str):
-    return lambda d: loan_detail_of_load(spark, data_dir, d)
+def _stacked_detail(spark: SparkSession, data_dir: str):
+    return lambda loads: loan_detail_of_loads(spark, data_dir, loads)
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +79,14 @@ def open_versions(spark: SparkSession, data_dir: str, load_date: str = FIRST_LOA
 def merge_history(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
     """Type-2 history over all daily loads, starting from an empty table."""
     store = VersionedTable(spark, new_table_root(spark, "merge_history"), fresh=True)
-    L.run_loads(store, _detail_of(spark, data_dir), loads)
+    L.run_loads(store, _stacked_detail(spark, data_dir), loads)
     return store.read()
 
 
 def backfill(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> VersionedTable:
     """Runs every daily load in order against the stored history; returns the table."""
     store = history_store_from_base(spark, data_dir, "backfill")
-    L.run_loads(store, _detail_of(spark, data_dir), loads)
+    L.run_loads(store, _stacked_detail(spark, data_dir), loads)
     return store
 
 
@@ -119,21 +117,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_snapshot_keys(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
     """Detail rows each daily load refuses because their key is NULL or repeated."""
-    parts = [
-        hist.rejected_rows(loan_detail_of_load(spark, data_dir, d)).select(
-            F.lit(tables.as_date(d)).alias("load_date"), "reason", *DETAIL_COLUMNS
-        )
-        for d in loads
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _stacked_details(spark: SparkSession, data_dir: str, loads) -> DataFrame:
-    parts = [
-        loan_detail_of_load(spark, data_dir, d).withColumn("load_date", F.lit(tables.as_date(d)))
-        for d in loads
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    stacked = loan_detail_of_loads(spark, data_dir, loads)
+    return hist.rejected_rows(stacked, by=["load_date"]).select("load_date", "reason", *DETAIL_COLUMNS)
 
 
 def loan_changes_between_loads(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
@@ -143,7 +128,7 @@ def loan_changes_between_loads(spark: SparkSession, data_dir: str, loads=DAILY_L
     with the next load date, as the previous side of the pair (P, next load).
     """
     loads = list(loads)
-    stacked = _stacked_details(spark, data_dir, loads)
+    stacked = loan_detail_of_loads(spark, data_dir, loads)
     following = F.create_map(
         *[x for p, d in zip(loads, loads[1:]) for x in (F.lit(tables.as_date(p)), F.lit(tables.as_date(d)))]
     )
@@ -159,16 +144,18 @@ def upsert_loans(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataF
     store = VersionedTable(spark, new_table_root(spark, "upsert_loans"), DETAIL_SCHEMA, fresh=True)
     base = stored_history(spark, data_dir).where(F.col("ActiveInd") == hist.ACTIVE).select(*DETAIL_COLUMNS)
     store.write_version(base)
+    snapshot_of = L.persist_snapshots(store, loan_detail_of_loads(spark, data_dir, loads))
     for d in loads:
-        store.write_version(hist.upsert(store.read(), loan_detail_of_load(spark, data_dir, d), HISTORY_KEY), d)
+        store.write_version(hist.upsert(store.read(), snapshot_of(d), HISTORY_KEY), d)
     return store.read()
 
 
 def merge_history_literal(spark: SparkSession, data_dir: str, loads=DAILY_LOADS[:2]) -> DataFrame:
     """The legacy borrower-only merge over two loads from an empty table."""
     store = VersionedTable(spark, new_table_root(spark, "merge_history_literal"), fresh=True)
+    snapshot_of = L.persist_snapshots(store, loan_detail_of_loads(spark, data_dir, loads))
     for d in loads:
-        snapshot = hist.legacy_snapshot(loan_detail_of_load(spark, data_dir, d))
+        snapshot = hist.legacy_snapshot(snapshot_of(d))
         store.write_version(hist.merge_history_literal(store.read(), snapshot, utc_instant(d)), d, utc_instant(d))
     return store.read()
 

@@ -82,17 +82,19 @@ def daily_load(
     load_date: str,
     as_of: _dt.datetime | None = None,
     allow_empty: bool = False,
+    persist: bool = True,
 ) -> Commit:
     """Merges one load's loan detail into the history and commits a new version.
 
     ``as_of`` (the closing time of replaced versions) defaults to now. A load whose
     date and ``as_of`` equal the current commit's was already applied and is skipped.
+    ``persist=False`` takes ``detail`` as already stored (see ``persist_snapshots``).
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     current = store.current()
     if current is not None and current.load_date == str(load_date) and current.as_of == as_of.isoformat():
         return current
-    snapshot = persist_snapshot(store, detail, str(load_date))
+    snapshot = persist_snapshot(store, detail, str(load_date)) if persist else detail
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError(f"load {load_date} delivered no loan rows")
 
@@ -128,24 +130,35 @@ def daily_load(
     return store.commit(version, segments, load_date, as_of, counts)
 
 
+def persist_snapshots(store: VersionedTable, stacked: DataFrame) -> Callable[[str], DataFrame]:
+    """Stores the detail of several loads (``load_date`` column) in one write.
+
+    Returns a reader of one load's stored snapshot. The write is an overwrite, so
+    a restarted backfill simply writes the same snapshots again.
+    """
+    path = f"{store.root}/snapshots"
+    stacked.write.mode("overwrite").partitionBy("load_date").parquet(path)
+    return lambda d: store.spark.read.schema(DETAIL_SCHEMA).parquet(f"{path}/load_date={d}")
+
+
 def run_loads(
     store: VersionedTable,
-    detail_of: Callable[[str], DataFrame],
+    stacked_detail: Callable[[list[str]], DataFrame],
     loads: Iterable[str],
 ) -> list[Commit]:
     """Applies daily loads in order with ``as_of`` = each load date at 00:00 UTC.
 
     Loads up to the last committed load date are skipped, so a backfill stopped
-    after any load resumes where it stopped.
+    after any load resumes where it stopped. The snapshots of all remaining loads
+    are computed in one plan (``stacked_detail`` of their dates) and stored first.
     """
     current = store.current()
     done = current.load_date if current is not None else None
-    out = []
-    for d in loads:
-        if done is not None and str(d) <= done:
-            continue
-        out.append(daily_load(store, detail_of(d), d, utc_instant(d)))
-    return out
+    todo = [str(d) for d in loads if done is None or str(d) > done]
+    if not todo:
+        return []
+    snapshot_of = persist_snapshots(store, stacked_detail(todo))
+    return [daily_load(store, snapshot_of(d), d, utc_instant(d), persist=False) for d in todo]
 
 
 def audit_rows(store: VersionedTable) -> list[tuple]:
