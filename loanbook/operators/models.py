@@ -125,6 +125,7 @@ def borrower_segments(detail: DataFrame, k: int = 4, seed: int = 11) -> DataFram
         F.coalesce(F.sum("PartitialPymntDaysCnt"), F.lit(0)).cast("double").alias("partial_days"),
     )
     cols = ["loans", "exposure", "principal_left", "late_days", "partial_days"]
+    per_borrower = per_borrower.fillna(0.0, subset=cols)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),

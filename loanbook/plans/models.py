@@ -40,7 +40,7 @@ def default_risk_scoring(spark: SparkSession, data_dir: str, load_date: str = LA
     records = inputs.loans.select(*LOAN_FIELDS).distinct().where(F.col("LoanID").isNotNull())
     single = records.groupBy("LoanID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
     loans = records.join(single, "LoanID")
-    labels = loans.select("LoanID", (F.col("LoanStatus") == "Defaulted").cast("int").alias("label"))
+    labels = loans.select("LoanID", F.coalesce(F.col("LoanStatus") == "Defaulted", F.lit(False)).cast("int").alias("label"))
     features = models.loan_features(loans.drop("LoanStatus"), cleaning.distinct_payments(inputs.payments), tables.as_date(load_date))
     data = features.join(labels, "LoanID").withColumn("fold", models.fold_of("LoanID"))
     path = new_table_root(spark, "risk_features")
