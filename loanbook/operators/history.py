@@ -327,3 +327,32 @@ def versions_per_key(history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("ActiveInd") == ACTIVE, F.lit(1))).alias("active"),
         F.max(F.when(F.col("ActiveInd") == CLOSED, F.col("EndDate"))).alias("last_closed"),
     )
+
+
+def new_rows(snapshot: DataFrame, history: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """Snapshot rows whose key has no active stored row."""
+    active = history.where(F.col("ActiveInd") == ACTIVE).select(*keys)
+    return snapshot.join(active, list(keys), "left_anti")
+
+
+def missing_rows(history: DataFrame, snapshot: DataFrame, keys: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """Active stored rows whose key is absent from the snapshot."""
+    return history.where(F.col("ActiveInd") == ACTIVE).join(snapshot.select(*keys), list(keys), "left_anti")
+
+
+def changed_rows(
+    snapshot: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str] = HISTORY_KEY,
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+) -> DataFrame:
+    """Snapshot rows whose key has an active stored row differing in a tracked column (NULL equal to NULL)."""
+    s, h = snapshot.alias("s"), history.where(F.col("ActiveInd") == ACTIVE).alias("h")
+    same_key = _all([F.col(f"s.{k}") == F.col(f"h.{k}") for k in keys])
+    differs = _any([~F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}")) for c in tracked])
+    return s.join(h, same_key & differs, "left_semi")
+
+
+def stamp_closed(rows: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """History rows marked closed (``N``) with ``EndDate`` at ``as_of``."""
+    return rows.withColumn("ActiveInd", F.lit(CLOSED)).withColumn("EndDate", F.lit(as_of))

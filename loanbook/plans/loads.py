@@ -189,3 +189,28 @@ def rejected_of(store: VersionedTable, commit: Commit) -> DataFrame:
     return store.spark.read.parquet(rejects_path(store, commit.version)).select(
         *DETAIL_SCHEMA.fieldNames(), "reason"
     )
+
+
+def daily_load_from_files(
+    spark: SparkSession,
+    customer_path: str,
+    loan_path: str,
+    repayment_path: str,
+    store: VersionedTable,
+    load_date: str,
+    as_of: _dt.datetime | None = None,
+) -> DataFrame:
+    """The whole daily job: three JSON deliveries to the merged history, reported by borrower.
+
+    Inputs are read under their declared schemas with ``FAILFAST``, so a malformed
+    file stops the load before anything is written.
+    """
+    from loanbook.operators.detail import loan_detail
+    from loanbook.sources.envelope import read_customers, read_loans, read_repayments
+
+    customers = read_customers(spark, customer_path).select(
+        "CustomerID", "CustomerName", F.struct("City", "State", "Country").alias("CustomerLocation")
+    )
+    detail = loan_detail(customers, read_loans(spark, loan_path), read_repayments(spark, repayment_path))
+    daily_load(store, detail, load_date, as_of)
+    return store.read().orderBy(F.col("BorrowerID").asc_nulls_first())

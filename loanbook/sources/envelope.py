@@ -117,3 +117,23 @@ def audit_landed(files: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_customers(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Flat customers (CustomerID, CustomerName, City, State, Country) from customer envelopes."""
+    from loanbook.operators.cleaning import split_location
+
+    root, record = ENVELOPES["customers"]
+    return split_location(json_envelope_scan(spark, path, root, record, mode))
+
+
+def read_loans(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Flat loan records (eleven fields) from loan envelopes."""
+    root, record = ENVELOPES["loans"]
+    return json_envelope_scan(spark, path, root, record, mode)
+
+
+def read_repayments(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Flat repayment records (six fields) from repayment envelopes."""
+    root, record = ENVELOPES["repayments"]
+    return json_envelope_scan(spark, path, root, record, mode)

@@ -161,3 +161,42 @@ def test_versioned_daily_loads_are_replay_safe_and_resume(spark):
     with pytest.raises(L.EmptySnapshotError):
         L.daily_load(store, snap(spark), "2024-06-03", T3)
     assert VersionedTable(spark, store.root).current().version == c2.version
+
+
+def test_change_selections(spark):
+    h = run_m2(spark, [[A, C]])
+    s = snap(spark, B_CITY, row(loan="L7"))
+    assert [r.LoanID for r in hist.new_rows(s, h).collect()] == ["L7"]
+    assert [r.LoanID for r in hist.missing_rows(h, s).collect()] == ["L2"]
+    assert [r.CustomerCity for r in hist.changed_rows(s, h).collect()] == ["Bergen"]
+    closed = hist.stamp_closed(h, T2).collect()
+    assert {(r.ActiveInd, r.EndDate) for r in closed} == {("N", n(T2))}
+
+
+def test_daily_load_from_json_files(spark, tmp_path):
+    import json
+
+    from loanbook.plans.loads import daily_load_from_files
+
+    # Made-up deliveries for the test.
+    (tmp_path / "c.json").write_text(json.dumps({"CustomerData": [
+        {"CustomerID": "K1", "CustomerName": "mira o'dell-ray", "CustomerLocation": {"City": "Oslo", "State": "S", "Country": "C"}},
+        {"CustomerID": "K1", "CustomerName": "mira o'dell-ray", "CustomerLocation": {"City": "Oslo", "State": "S", "Country": "C"}},
+    ]}, indent=2))
+    (tmp_path / "l.json").write_text(json.dumps({"LoanData": [
+        {"BorrowerID": "K1", "EMIAmount": 1000.0, "InterestRate": 7.5, "LoanAccountNumber": "A1", "LoanAmount": 12000,
+         "LoanID": "N1", "LoanStatus": "Active", "LoanTerm": 1, "LoanType": "Car Loan", "MonthlyPaymentDay": 5,
+         "OriginationDate": "2020-02-29"}]}, indent=2))
+    (tmp_path / "r.json").write_text(json.dumps({"LoanRepaymentData": [
+        {"LoanID": "N1", "PaymentDate": "2020-03-05", "PaymentAmount": 1000.0, "PrincipalPayment": 900.0, "InterestPayment": 100.0, "PaymentReferenceNumber": "X1"},
+        {"LoanID": "N1", "PaymentDate": "2020-04-08", "PaymentAmount": 1000.0, "PrincipalPayment": 910.0, "InterestPayment": 90.0, "PaymentReferenceNumber": "X2"},
+        {"LoanID": "N1", "PaymentDate": "2020-04-08", "PaymentAmount": 1000.0, "PrincipalPayment": 910.0, "InterestPayment": 90.0, "PaymentReferenceNumber": "X2"},
+        {"LoanID": "N1", "PaymentDate": "2020-05-10", "PaymentAmount": 400.0, "PrincipalPayment": 350.0, "InterestPayment": 50.0, "PaymentReferenceNumber": ""}]}, indent=2))
+    store = VersionedTable(spark, new_table_root(spark, "test_files"), fresh=True)
+    (r,) = daily_load_from_files(
+        spark, str(tmp_path / "c.json"), str(tmp_path / "l.json"), str(tmp_path / "r.json"), store, "2024-06-01", T1
+    ).collect()
+    assert (r.CustomerName, r.PrincipalBalPymntLeft, r.LateEMIPaymntDaysCnt, r.TotalPenaltyPaid, r.PartitialPymntDaysCnt) == (
+        "Mira O'dell-ray", 9840.0, 8, 200.0, 1
+    )
+    assert r.EndDate == dt.datetime(2021, 2, 28)
