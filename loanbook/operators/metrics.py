@@ -61,11 +61,13 @@ def payment_days_by_load(records: DataFrame, loads: Sequence[str]) -> DataFrame:
     (LoanID, PaymentDate, first load), and the sums are then carried forward to
     each later load. The largest table is read and shuffled once however many
     loads are computed, and every step after the one shuffle keeps its
-    (LoanID, PaymentDate) partitioning.
+    (LoanID, PaymentDate) partitioning. Rows landed after the last load are
+    filtered in the scan.
     """
     loads = sorted(as_date(d) for d in loads)
     first = (
-        records.select(*REPAYMENT_FIELDS, "landed_at")
+        records.where(F.col("landed_at") < F.lit(utc_instant(loads[-1])))
+        .select(*REPAYMENT_FIELDS, "landed_at")
         .repartition("LoanID", "PaymentDate")
         .groupBy(*REPAYMENT_FIELDS)
         .agg(F.min("landed_at").alias("first_landed"))
