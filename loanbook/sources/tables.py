@@ -49,12 +49,3 @@ def payments_landed_before(records: DataFrame, load_date: str | _dt.date | None)
     if load_date is not None:
         records = records.where(F.col("landed_at") < F.lit(utc_instant(as_date(load_date))))
     return records.select(*REPAYMENT_FIELDS)
-
-
-def load_dates(snapshots: DataFrame) -> list[_dt.date]:
-    """The distinct load dates of a snapshot table, in order.
-
-    This collects one value per delivered day to the driver, which the daily
-    merges loop over in order.
-    """
-    return sorted(r[0] for r in snapshots.select("load_date").distinct().collect())
