@@ -225,14 +225,19 @@ def upsert(
     """
     columns = target.columns
     t = target.withColumn("_src", F.lit(False))
-    s = accepted_rows(source.select(*columns), keys).withColumn("_src", F.lit(True))
+    s = source.select(*columns).withColumn("_src", F.lit(True))
     staged = t.unionByName(s)
     by_key = Window.partitionBy(*keys)
-    staged = staged.withColumn(
-        "_new", F.max(F.when(F.col("_src"), F.struct(*[F.col(c) for c in update_columns]))).over(by_key)
-    ).withColumn("_has_target", F.max((~F.col("_src")).cast("int")).over(by_key))
-    matched = ~F.col("_src") & F.col("_new").isNotNull()
-    out = staged.where(~F.col("_src") | (F.col("_has_target") == 0))
+    update = F.struct(*[F.col(c) for c in update_columns])
+    staged = (
+        staged.withColumn("_n_src", F.count(F.when(F.col("_src"), F.lit(1))).over(by_key))
+        .withColumn("_new", F.max(F.when(F.col("_src"), update)).over(by_key))
+        .withColumn("_has_target", F.max((~F.col("_src")).cast("int")).over(by_key))
+    )
+    accepted_key = ~key_is_null(keys) & (F.col("_n_src") == 1)
+    matched = ~F.col("_src") & accepted_key
+    inserted = F.col("_src") & accepted_key & (F.col("_has_target") == 0)
+    out = staged.where(~F.col("_src") | inserted)
     return out.select(
         *[
             F.when(matched, F.col("_new").getField(c)).otherwise(F.col(c)).alias(c) if c in update_columns else F.col(c)
