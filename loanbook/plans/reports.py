@@ -9,8 +9,6 @@ return a read of what they wrote.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,7 +242,3 @@ def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count and readability of every landed file."""
     return envelope.audit_landed(_landed(spark, data_dir, None))
-
-
-def stacked(parts) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.operators.cleaning import explode_records
 from loanbook.schemas import ENVELOPES, envelope_schema
 
 CORRUPT = "_corrupt_record"
@@ -36,8 +37,7 @@ def json_envelope_scan(
     reader = spark.read.schema(schema).option("multiLine", True).option("mode", mode)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    env = reader.json(path)
-    return env.select(F.explode(F.col(root_key)).alias("_r")).select("_r.*")
+    return explode_records(reader.json(path), root_key)
 
 
 def _parsed(files: DataFrame, dataset: str) -> DataFrame:
