@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,68 +173,118 @@ def metrics_from_days(days: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def _day_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("LoanID", "PaymentDate").agg(
-        F.count(F.lit(1)).alias("payments"),
-        money_sum("PrincipalPayment").alias("principal"),
-        money_sum("PaymentAmount").alias("amount"),
-    )
+def _day_amounts(days: DataFrame) -> DataFrame:
+    """Sums of amount deltas per (LoanID, PaymentDate): the total and how many amounts were non-NULL."""
+    return days.groupBy("LoanID", "PaymentDate").agg(F.sum("amount").alias("amount"), F.sum("amount_n").alias("amount_n"))
+
+
+def _is_partial(total, count, emi):
+    return F.coalesce((count > 0) & (total > 0) & (total < money(emi)), F.lit(False))
 
 
 def loan_metrics_stream(
     spark: SparkSession, source_dir: str, loans: DataFrame, root: str, files_per_trigger: int = 8
 ) -> DataFrame:
-    """Per-loan PrincipalPaid, late days and partial days, refreshed after every batch of files.
-
-    Each batch keeps only records never seen before (earlier batches' records are
-    the de-duplication state), adds them to the per-(LoanID, PaymentDate) totals,
-    and recomputes the metrics of the loans it touched; other loans keep their
-    stored metrics. Totals and metrics are stored per batch id.
+    """Per-loan PrincipalPaid, late days and partial days, brought up to date by every batch.
+
+    The stream de-duplicates records in the state store (no watermark: a repeat is
+    recognised however late), so a batch sees only records never seen before.
+    Principal and late days add up record by record; a payment day turns partial
+    or stops being partial as its total crosses zero or the EMI, so each batch
+    reads the earlier totals of only the days it touches (day totals are stored
+    by payment month, and late-landing payments are rare) and stores per-loan
+    deltas. The result sums the deltas. Work per batch follows the batch, not the
+    length of the stream.
     """
-    seen_path, days_path, metrics_path = f"{root}/records", f"{root}/days", f"{root}/metrics"
-    record_schema = REPAYMENT_RECORD
-    days_schema = T.StructType(
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    days_path, deltas_path = f"{root}/days", f"{root}/deltas"
+    inputs = loan_metric_inputs(loans)
+    fresh_records = landed_stream(spark, source_dir, files_per_trigger).select(*REPAYMENT_FIELDS).dropDuplicates()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        d = strict_date("PaymentDate")
+        day_delta = (
+            batch.where(F.col("LoanID").isNotNull())
+            .groupBy("LoanID", "PaymentDate")
+            .agg(
+                F.count(F.lit(1)).alias("payments"),
+                money_sum("PrincipalPayment").alias("principal"),
+                F.count("PrincipalPayment").alias("principal_n"),
+                money_sum("PaymentAmount").alias("amount"),
+                F.count("PaymentAmount").alias("amount_n"),
+            )
+            .join(inputs, "LoanID")
+            .withColumn("month", F.date_format(d, "yyyy-MM"))
+        )
+        valid = day_delta.where(F.col("month").isNotNull())
+        months = [r[0] for r in valid.select("month").distinct().collect()]
+        earlier = _earlier_days(spark, days_path, batch_id, months)
+        touched = valid.select("LoanID", "PaymentDate", "amount", "amount_n", "EMIAmount").alias("n").join(
+            _day_amounts(earlier).alias("o"), ["LoanID", "PaymentDate"], "left"
+        )
+        old_total, old_n = F.col("o.amount"), F.coalesce(F.col("o.amount_n"), F.lit(0))
+        new_total = F.coalesce(F.col("o.amount"), F.lit(0)) + F.coalesce(F.col("n.amount"), F.lit(0))
+        new_n = old_n + F.col("n.amount_n")
+        partial_delta = touched.select(
+            "LoanID",
+            (
+                _is_partial(new_total, new_n, "EMIAmount").cast("int") - _is_partial(old_total, old_n, "EMIAmount").cast("int")
+            ).alias("partial_delta"),
+        )
+        late = days_past_due_day(d, "MonthlyPaymentDay")
+        is_late = d.isNotNull() & (late > 0)
+        additive = day_delta.groupBy("LoanID").agg(
+            F.sum("principal").alias("principal"),
+            F.sum("principal_n").alias("principal_n"),
+            F.sum(F.when(is_late, late * F.col("payments"))).alias("late_days"),
+            F.sum(F.when(is_late, F.col("payments"))).alias("late_n"),
+        )
+        partial = partial_delta.groupBy("LoanID").agg(F.sum("partial_delta").alias("partial_delta"))
+        _write_batch(additive.join(partial, "LoanID", "left"), deltas_path, batch_id)
+        valid.select("LoanID", "PaymentDate", "amount", "amount_n", "month").write.mode("overwrite").partitionBy("month").parquet(
+            f"{days_path}/batch_id={batch_id}"
+        )
+
+    _run(fresh_records, f"{root}/_checkpoint", update)
+    return current_metrics(spark, deltas_path)
+
+
+def _earlier_days(spark: SparkSession, days_path: str, batch_id: int, months: list[str]) -> DataFrame:
+    schema = T.StructType(
         [
             T.StructField("LoanID", T.StringType()),
             T.StructField("PaymentDate", T.StringType()),
-            T.StructField("payments", T.LongType()),
-            T.StructField("principal", T.DecimalType(28, 2)),
             T.StructField("amount", T.DecimalType(28, 2)),
+            T.StructField("amount_n", T.LongType()),
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("month", T.StringType()),
         ]
     )
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        seen = _batches_before(spark, seen_path, batch_id, record_schema)
-        # Records never seen before; NULL fields compare equal, as in de-duplication.
-        fresh = batch.select(*REPAYMENT_FIELDS).distinct().alias("b").join(
-            seen.alias("s"), [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in REPAYMENT_FIELDS], "left_anti"
-        ).where(F.col("LoanID").isNotNull())
-        _write_batch(fresh, seen_path, batch_id)
-        fresh = spark.read.parquet(f"{seen_path}/batch_id={batch_id}")
-        touched = fresh.select("LoanID").distinct()
-        all_days = _batches_before(spark, days_path, batch_id, days_schema).unionByName(_day_totals(fresh))
-        days = _day_totals_merge(all_days.join(touched, "LoanID", "left_semi"))
-        _write_batch(_day_totals(fresh), days_path, batch_id)
-        _write_batch(metrics_from_days(days, loans), metrics_path, batch_id)
-
-    _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", refresh)
-    return current_metrics(spark, metrics_path)
-
-
-def _day_totals_merge(days: DataFrame) -> DataFrame:
-    return days.groupBy("LoanID", "PaymentDate").agg(
-        F.sum("payments").alias("payments"), F.sum("principal").alias("principal"), F.sum("amount").alias("amount")
+    try:
+        stored = spark.read.schema(schema).option("basePath", days_path).parquet(days_path)
+    except Exception as err:  # the first batch finds no earlier days
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return stored.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+
+
+def current_metrics(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """Each loan's metrics: the sum of its per-batch deltas, NULL where nothing counted."""
+    deltas = spark.read.parquet(deltas_path)
+    total = deltas.groupBy("LoanID").agg(
+        F.sum("principal").alias("principal"),
+        F.sum("principal_n").alias("principal_n"),
+        F.sum("late_days").alias("late_days"),
+        F.sum("late_n").alias("late_n"),
+        F.sum("partial_delta").alias("partial"),
     )
-
-
-def current_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """Each loan's metrics from the latest batch that recomputed them."""
-    stored = spark.read.parquet(metrics_path)
-    latest = Window.partitionBy("LoanID").orderBy(F.col("batch_id").desc())
-    return (
-        stored.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("LoanID", "PrincipalPaid", "LateEMIPaymntDaysCnt", "PartitialPymntDaysCnt")
+    return total.select(
+        "LoanID",
+        F.when(F.col("principal_n") > 0, F.col("principal")).cast("double").alias("PrincipalPaid"),
+        F.when(F.col("late_n") > 0, F.col("late_days")).cast("bigint").alias("LateEMIPaymntDaysCnt"),
+        F.when(F.col("partial") > 0, F.col("partial")).cast("bigint").alias("PartitialPymntDaysCnt"),
     )
 
 
