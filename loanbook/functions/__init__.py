@@ -13,6 +13,7 @@ from loanbook.functions.columns import (
     money,
     money_sum,
     month_start,
+    penalty_exact,
     penalty_owed,
     strict_date,
     to_double,
@@ -34,6 +35,7 @@ __all__ = [
     "money",
     "money_sum",
     "month_start",
+    "penalty_exact",
     "penalty_owed",
     "strict_date",
     "to_double",

@@ -83,10 +83,14 @@ def daily_penalty(emi: str | Column, percent: float = PENALTY_PERCENT) -> Column
     return to_double(money(emi) * F.lit(percent).cast("decimal(6,3)") / F.lit(100))
 
 
+def penalty_exact(emi: str | Column, late_days: str | Column, percent: float = PENALTY_PERCENT) -> Column:
+    """``percent`` % of the instalment per late day as an exact decimal (for sums)."""
+    return money(emi) * F.lit(percent).cast("decimal(6,3)") / F.lit(100) * _col(late_days).cast("decimal(20,0)")
+
+
 def penalty_owed(emi: str | Column, late_days: str | Column, percent: float = PENALTY_PERCENT) -> Column:
     """``percent`` % of the instalment per late day, computed exactly then given as double."""
-    exact = money(emi) * F.lit(percent).cast("decimal(6,3)") / F.lit(100)
-    return to_double(exact * _col(late_days).cast("decimal(20,0)"))
+    return to_double(penalty_exact(emi, late_days, percent))
 
 
 def add_years(date: str | Column, years: str | Column) -> Column:

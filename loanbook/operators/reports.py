@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import (
-    daily_penalty,
     days_past_due_day,
     maturity_date,
     money,
     month_start,
-    penalty_owed,
+    penalty_exact,
     strict_date,
     to_double,
     utc_date,
@@ -173,7 +172,7 @@ def monthly_late_penalty(loans: DataFrame, payments: DataFrame) -> DataFrame:
     joined = _days_with_loans(loans, payments, "LoanType", "MonthlyPaymentDay", "EMIAmount")
     late = days_past_due_day("pay_date", "MonthlyPaymentDay")
     late_rows = joined.where(late > 0).withColumn("late_days", late * F.col("payments"))
-    owed = money("EMIAmount") * F.lit(0.025).cast("decimal(6,3)") * F.col("late_days").cast("decimal(20,0)")
+    owed = penalty_exact("EMIAmount", "late_days")
     return late_rows.groupBy(month_start("pay_date").alias("month"), "LoanType").agg(
         F.sum("payments").alias("late_payments"),
         F.sum("late_days").alias("late_days"),

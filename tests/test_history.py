@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanbook.operators import history as hist
 from loanbook.plans import loads as L
