@@ -428,3 +428,42 @@ def resent_files(records: DataFrame) -> DataFrame:
     earlier = mine.join(copies, ["h", "r"]).where(F.col("landed_at") < F.col("f_landed"))
     counts = earlier.select("f", "source_file").distinct().groupBy("f").agg(F.count(F.lit(1)).alias("earlier_files"))
     return resent.join(counts, resent.source_file == counts.f).select("source_file", "landed_at", "records", "earlier_files")
+
+
+def missed_instalments(loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per loan record: instalment months since origination, months paid, months missed.
+
+    Instalments fall in each calendar month after the origination month up to the
+    month before ``as_of``. A month counts as paid when a payment with a positive
+    amount is dated in it; the lateness rule (day of month only) cannot see a
+    month skipped entirely, this report does. Months are counted from the distinct
+    paid months of each loan, so no calendar rows are generated.
+    """
+    origin = strict_date("OriginationDate")
+    first_due = F.add_months(F.trunc(origin, "month"), 1)
+    last_due = F.add_months(F.lit(as_of.replace(day=1)), -1)
+    expected = F.greatest(F.months_between(last_due, first_due).cast("int") + 1, F.lit(0))
+    paid_months = (
+        payment_days(payments)
+        .where(F.col("pay_date").isNotNull() & F.coalesce(F.col("positive"), F.lit(False)))
+        .select("LoanID", F.trunc("pay_date", "month").alias("month"))
+        .distinct()
+    )
+    records = loans.where(F.col("LoanID").isNotNull() & origin.isNotNull()).select(
+        "LoanID", "BorrowerID", "LoanStatus", "OriginationDate", first_due.alias("first_due"), expected.alias("expected_months")
+    ).distinct()
+    in_range = records.join(paid_months, "LoanID", "left").withColumn(
+        "_paid", (F.col("month") >= F.col("first_due")) & (F.col("month") <= last_due)
+    )
+    per_record = in_range.groupBy("LoanID", "BorrowerID", "LoanStatus", "OriginationDate", "expected_months").agg(
+        F.count(F.when(F.col("_paid"), 1)).alias("paid_months")
+    )
+    return per_record.select(
+        "LoanID",
+        "BorrowerID",
+        "LoanStatus",
+        "OriginationDate",
+        "expected_months",
+        F.col("paid_months").cast("int").alias("paid_months"),
+        (F.col("expected_months") - F.col("paid_months")).cast("int").alias("missed_months"),
+    )

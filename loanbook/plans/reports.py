@@ -242,3 +242,9 @@ def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count and readability of every landed file."""
     return envelope.audit_landed(_landed(spark, data_dir, None))
+
+
+def missed_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalment months since origination that received no payment, per loan of the latest load."""
+    loans, payments = _latest_loans_and_payments(spark, data_dir)
+    return reports.missed_instalments(loans, payments, tables.as_date(LATEST_LOAD))
