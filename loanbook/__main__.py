@@ -3,7 +3,8 @@
     python -m loanbook loan_detail /data/loans --out /data/reports/loan_detail
     python -m loanbook backfill_loads /data/loans --out /data/history/current
 
-The result is written as Parquet to ``--out`` (or shown when it is absent).
+The result is written as Parquet to ``--out``, which must not exist yet (or is
+shown when the option is absent).
 """
 
 from __future__ import annotations
@@ -34,12 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="loanbook", description="Run a loan-servicing job with Spark.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding the input tables as Parquet")
-    parser.add_argument("--out", help="folder to write the result to as Parquet")
+    parser.add_argument("--out", help="new folder to write the result to as Parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"loanbook-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(50, truncate=False)
 

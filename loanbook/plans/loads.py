@@ -12,6 +12,7 @@ previous version current, and rerunning a committed load is a no-op.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,7 +48,7 @@ def active_rows(store: VersionedTable, commit: Commit | None) -> DataFrame:
 
 def import_base(store: VersionedTable, base: DataFrame) -> Commit:
     """Takes an existing history table as version 0, split into active and other rows."""
-    vdir = store.version_dir(0)
+    vdir = store.attempt_dir(0)
     obs = Observation("base")
     segment = F.when(F.col("ActiveInd") == hist.ACTIVE, F.lit("active")).otherwise(F.lit("closed"))
     staged = base.select(*HISTORY_COLUMNS).withColumn("segment", segment).observe(
@@ -55,25 +56,25 @@ def import_base(store: VersionedTable, base: DataFrame) -> Commit:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("segment") == "active", F.lit(1))).alias("active"),
     )
-    staged.write.mode("overwrite").partitionBy("segment").parquet(vdir)
+    staged.write.partitionBy("segment").parquet(vdir)
     counts = obs.get
     segments = []
     if counts["rows"] - counts["active"] > 0:
         segments.append(f"{vdir}/{CLOSED_SEGMENT}")
     if counts["active"] > 0:
         segments.append(f"{vdir}/{ACTIVE_SEGMENT}")
-    return store.commit(0, segments, counts={"history_rows": counts["rows"]})
+    return store.commit(0, segments, counts={"history_rows": counts["rows"], "dir": vdir})
 
 
 def persist_snapshot(store: VersionedTable, detail: DataFrame, load_date: str) -> DataFrame:
-    """Writes the load's detail under the table (overwriting a failed attempt) and reads it back."""
-    path = f"{store.root}/snapshots/load_date={load_date}"
-    detail.select(*DETAIL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    """Writes the load's detail to a new folder under the table and reads it back."""
+    path = f"{store.root}/snapshots-{time.time_ns()}/load_date={load_date}"
+    detail.select(*DETAIL_SCHEMA.fieldNames()).write.parquet(path)
     return store.spark.read.schema(DETAIL_SCHEMA).parquet(path)
 
 
-def rejects_path(store: VersionedTable, version: int) -> str:
-    return f"{store.version_dir(version)}/segment=rejected"
+def rejects_path(commit: Commit) -> str:
+    return f"{commit.counts['dir']}/segment=rejected"
 
 
 def daily_load(
@@ -99,7 +100,7 @@ def daily_load(
         raise EmptySnapshotError(f"load {load_date} delivered no loan rows")
 
     version = (current.version + 1) if current else 1
-    vdir = store.version_dir(version)
+    vdir = store.attempt_dir(version)
     staged = hist.stage_type2_merge(active_rows(store, current), snapshot, as_of)
     segment = (
         F.when(F.col("action") == "closed", F.lit("closed"))
@@ -115,11 +116,11 @@ def daily_load(
         ],
     )
     written = counted.where(F.col("action") != "matched").withColumn("segment", segment)
-    written.write.mode("overwrite").partitionBy("segment").parquet(vdir)
+    written.write.partitionBy("segment").parquet(vdir)
     counts = dict(obs.get)
     snapshot_rows = counts.pop("matched") + counts["inserted"] + counts["rejected"]
     previous_rows = current.counts.get("history_rows", 0) if current else 0
-    counts.update(snapshot_rows=snapshot_rows, history_rows=previous_rows + counts["inserted"])
+    counts.update(snapshot_rows=snapshot_rows, history_rows=previous_rows + counts["inserted"], dir=vdir)
 
     closed_segments, _ = _segments_of(current)
     segments = list(closed_segments)
@@ -133,11 +134,11 @@ def daily_load(
 def persist_snapshots(store: VersionedTable, stacked: DataFrame) -> Callable[[str], DataFrame]:
     """Stores the detail of several loads (``load_date`` column) in one write.
 
-    Returns a reader of one load's stored snapshot. The write is an overwrite, so
-    a restarted backfill simply writes the same snapshots again.
+    Returns a reader of one load's stored snapshot. Every call writes a new
+    folder, so a restarted backfill writes the snapshots it still needs afresh.
     """
-    path = f"{store.root}/snapshots"
-    stacked.write.mode("overwrite").partitionBy("load_date").parquet(path)
+    path = f"{store.root}/snapshots-{time.time_ns()}"
+    stacked.write.partitionBy("load_date").parquet(path)
     return lambda d: store.spark.read.schema(DETAIL_SCHEMA).parquet(f"{path}/load_date={d}")
 
 
@@ -186,7 +187,7 @@ def rejected_of(store: VersionedTable, commit: Commit) -> DataFrame:
     """Snapshot rows a committed load refused, with their reason."""
     if not commit.counts.get("rejected"):
         return store.spark.createDataFrame([], DETAIL_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-    return store.spark.read.parquet(rejects_path(store, commit.version)).select(
+    return store.spark.read.parquet(rejects_path(commit)).select(
         *DETAIL_SCHEMA.fieldNames(), "reason"
     )
 

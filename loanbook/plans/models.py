@@ -44,7 +44,7 @@ def default_risk_scoring(spark: SparkSession, data_dir: str, load_date: str = LA
     features = models.loan_features(loans.drop("LoanStatus"), cleaning.distinct_payments(inputs.payments), tables.as_date(load_date))
     data = features.join(labels, "LoanID").withColumn("fold", models.fold_of("LoanID"))
     path = new_table_root(spark, "risk_features")
-    data.write.mode("overwrite").parquet(path)
+    data.write.parquet(path)
     return models.out_of_fold_scores(spark.read.parquet(path))
 
 

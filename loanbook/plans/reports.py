@@ -161,7 +161,7 @@ def quarantine_bad_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = reports.quarantine_rules(_all_distinct_payments(spark, data_dir))
     root = new_table_root(spark, "repayments_checked")
     status = F.when(F.col("rule").isNull(), "clean").otherwise("quarantine")
-    staged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
+    staged.withColumn("status", status).write.partitionBy("status").parquet(root)
     return spark.read.parquet(root).drop("status")
 
 
@@ -201,7 +201,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, load_date: str = LAT
     inputs = load_inputs(spark, data_dir, load_date)
     report = quality.data_quality_report(inputs.customers, inputs.loans, inputs.payments)
     root = new_table_root(spark, "data_quality")
-    report.coalesce(1).write.mode("overwrite").parquet(root)
+    report.coalesce(1).write.parquet(root)
     stored = spark.read.parquet(root)
     quality.raise_alerts(stored)
     return stored
@@ -218,8 +218,8 @@ def _landed(spark, data_dir, dataset):
 def _ingest(spark: SparkSession, data_dir: str, dataset: str, name: str) -> DataFrame:
     rows, quarantine = envelope.parse_landed(_landed(spark, data_dir, dataset), dataset)
     root = new_table_root(spark, name)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    rows.write.mode("overwrite").parquet(f"{root}/rows")
+    quarantine.write.parquet(f"{root}/quarantine")
+    rows.write.parquet(f"{root}/rows")
     return spark.read.parquet(f"{root}/rows")
 
 

@@ -2,7 +2,8 @@
 
 The history is never overwritten in place: a plan that reads a Parquet path
 while overwriting it destroys the data. Instead every load writes a new version
-directory and only then appends one line to the table's commit log; a version
+folder (a new one for every attempt, so nothing is ever deleted) and only then
+appends one line to the table's commit log; a version
 is current once its commit line exists, so a load that stops before its commit
 leaves the previous version current and a retry starts from it.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -119,8 +121,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*commit.segments)
 
-    def version_dir(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def attempt_dir(self, version: int) -> str:
+        """A new folder for one attempt at writing ``version``; a retry never reuses one."""
+        return f"{self.root}/v{version:06d}-{time.time_ns()}"
 
     def commit(self, version: int, segments: list[str], load_date=None, as_of=None, counts=None) -> Commit:
         """Makes a written version current by appending its commit line."""
@@ -136,6 +139,6 @@ class VersionedTable:
         """Writes ``df`` whole as the next version and commits it."""
         current = self.current()
         version = (current.version + 1) if current else 1
-        path = f"{self.version_dir(version)}/all"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        path = f"{self.attempt_dir(version)}/all"
+        df.select(*self.schema.fieldNames()).write.parquet(path)
         return self.commit(version, [path], load_date, as_of)

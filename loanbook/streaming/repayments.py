@@ -1,10 +1,12 @@
 """Streaming jobs over repayment files as they land.
 
 The source is a folder where repayment files land as Parquet; each landed file
-holds whole source files, named by the ``source_file`` column. Each job is a Structured Streaming
-query with a checkpoint, so a stopped job restarts where it stopped, and every
-``foreachBatch`` write goes to a folder named after its batch id with overwrite:
-a batch replayed after a failure replaces its own output instead of adding to it.
+holds whole source files, named by the ``source_file`` column. Each job is a
+Structured Streaming query with a checkpoint, so a stopped job restarts where it
+stopped. Every ``foreachBatch`` write goes to a new attempt folder of its batch
+id (``loanbook.streaming.batches``): a batch replayed after a failure adds a
+second attempt and readers take one attempt per batch, so nothing counts twice
+and nothing written earlier is deleted.
 
 Nothing is dropped for arriving late: no watermark is used, because every
 payment counts however late it lands, and a repeat must be recognised however
@@ -13,6 +15,7 @@ long after the first copy it arrives.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions import days_past_due_day, money, money_sum, strict_date
 from loanbook.schemas import REPAYMENT_FIELDS, REPAYMENT_RECORD
+from loanbook.streaming.batches import last_batch, read_batches, write_batch
 
 LANDED_SCHEMA = T.StructType(
     REPAYMENT_RECORD.fields
@@ -54,21 +58,6 @@ def _run(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows written by earlier batches: a replayed batch never sees its own earlier attempt."""
-    try:
-        stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 # --- landing each file exactly once -----------------------------------------------
 
 
@@ -83,10 +72,10 @@ def incremental_ingest(spark: SparkSession, source_dir: str, root: str, files_pe
     names_schema = T.StructType([T.StructField("source_file", T.StringType())])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        seen = _batches_before(spark, files_path, batch_id, names_schema)
+        seen = read_batches(spark, files_path, names_schema, before=batch_id)
         names = batch.select("source_file").distinct().join(seen, "source_file", "left_anti")
-        _write_batch(batch.join(names, "source_file", "left_semi"), rows_path, batch_id)
-        _write_batch(names, files_path, batch_id)
+        write_batch(batch.join(names, "source_file", "left_semi"), rows_path, batch_id)
+        write_batch(names, files_path, batch_id)
 
     _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", land)
     return landed_rows(spark, root)
@@ -99,12 +88,13 @@ def refresh_loan_metrics(spark: SparkSession, root: str, loans: DataFrame) -> Da
 
     payments = distinct_payments(landed_rows(spark, root))
     metrics = loan_record_metrics(loans, payment_days(payments))
-    metrics.write.mode("overwrite").parquet(f"{root}/metrics")
-    return spark.read.parquet(f"{root}/metrics")
+    path = f"{root}/metrics/refresh={time.time_ns()}"
+    metrics.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def landed_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/rows").select(*LANDED_COLUMNS)
+    return read_batches(spark, f"{root}/rows", LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 # --- distinct records over the whole stream ----------------------------------------
@@ -128,14 +118,25 @@ def dedup_stream(spark: SparkSession, source_dir: str, root: str, files_per_trig
     out = f"{root}/records"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     _run(firsts, f"{root}/_checkpoint", store, mode="update")
     return distinct_records(spark, out)
 
 
+_FIRST_SCHEMA = T.StructType(
+    REPAYMENT_RECORD.fields
+    + [
+        T.StructField(
+            "first",
+            T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("source_file", T.StringType())]),
+        )
+    ]
+)
+
+
 def distinct_records(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path).drop("batch_id")
+    stored = read_batches(spark, path, _FIRST_SCHEMA)
     earliest = stored.groupBy(*REPAYMENT_FIELDS).agg(F.min("first").alias("first"))
     return earliest.select(
         *REPAYMENT_FIELDS,
@@ -241,38 +242,44 @@ def loan_metrics_stream(
             F.sum(F.when(is_late, F.col("payments"))).alias("late_n"),
         )
         partial = partial_delta.groupBy("LoanID").agg(F.sum("partial_delta").alias("partial_delta"))
-        _write_batch(additive.join(partial, "LoanID", "left"), deltas_path, batch_id)
-        valid.select("LoanID", "PaymentDate", "amount", "amount_n", "month").write.mode("overwrite").partitionBy("month").parquet(
-            f"{days_path}/batch_id={batch_id}"
+        write_batch(additive.join(partial, "LoanID", "left"), deltas_path, batch_id)
+        write_batch(
+            valid.select("LoanID", "PaymentDate", "amount", "amount_n", "month"), days_path, batch_id, ["month"]
         )
 
     _run(fresh_records, f"{root}/_checkpoint", update)
     return current_metrics(spark, deltas_path)
 
 
+_DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("LoanID", T.StringType()),
+        T.StructField("PaymentDate", T.StringType()),
+        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("amount_n", T.LongType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("LoanID", T.StringType()),
+        T.StructField("principal", T.DecimalType(38, 2)),
+        T.StructField("principal_n", T.LongType()),
+        T.StructField("late_days", T.LongType()),
+        T.StructField("late_n", T.LongType()),
+        T.StructField("partial_delta", T.LongType()),
+    ]
+)
+
+
 def _earlier_days(spark: SparkSession, days_path: str, batch_id: int, months: list[str]) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("LoanID", T.StringType()),
-            T.StructField("PaymentDate", T.StringType()),
-            T.StructField("amount", T.DecimalType(28, 2)),
-            T.StructField("amount_n", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-            T.StructField("month", T.StringType()),
-        ]
-    )
-    try:
-        stored = spark.read.schema(schema).option("basePath", days_path).parquet(days_path)
-    except Exception as err:  # the first batch finds no earlier days
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return stored.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+    """Day totals stored by earlier batches for the given payment months (partition pruning)."""
+    return read_batches(spark, days_path, _DAY_SCHEMA, before=batch_id).where(F.col("month").isin(months))
 
 
 def current_metrics(spark: SparkSession, deltas_path: str) -> DataFrame:
     """Each loan's metrics: the sum of its per-batch deltas, NULL where nothing counted."""
-    deltas = spark.read.parquet(deltas_path)
+    deltas = read_batches(spark, deltas_path, _DELTA_SCHEMA)
     total = deltas.groupBy("LoanID").agg(
         F.sum("principal").alias("principal"),
         F.sum("principal_n").alias("principal_n"),
@@ -317,9 +324,16 @@ def landing_day_totals(spark: SparkSession, source_dir: str, root: str, files_pe
     out = f"{root}/totals"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     _run(totals, f"{root}/_checkpoint", store, mode="complete")
-    stored = spark.read.parquet(out)
-    last = stored.agg(F.max("batch_id")).collect()[0][0]
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
+    schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampType()),
+            T.StructField("window_end", T.TimestampType()),
+            T.StructField("files", T.LongType()),
+            T.StructField("rows", T.LongType()),
+            T.StructField("amount", T.DoubleType()),
+        ]
+    )
+    return read_batches(spark, out, schema, only=last_batch(spark, out, schema))

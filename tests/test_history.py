@@ -153,7 +153,8 @@ def test_versioned_daily_loads_are_replay_safe_and_resume(spark):
     again = L.daily_load(store, snap(spark, A, C), "2024-06-01", T1)
     assert again.version == c1.version
     c2 = L.daily_load(store, snap(spark, B_CITY), "2024-06-02", T2)
-    assert c2.counts == {"kept": 0, "closed": 2, "inserted": 1, "rejected": 0, "snapshot_rows": 1, "history_rows": 3}
+    counts = {k: v for k, v in c2.counts.items() if k != "dir"}
+    assert counts == {"kept": 0, "closed": 2, "inserted": 1, "rejected": 0, "snapshot_rows": 1, "history_rows": 3}
     reopened = VersionedTable(spark, store.root)
     assert reopened.current().version == c2.version
     assert sorted(map(tuple, reopened.read().collect()), key=str) == sorted(map(tuple, store.read().collect()), key=str)
