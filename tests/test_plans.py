@@ -47,3 +47,22 @@ def test_payments_are_shuffled_once_for_dedup_and_day_sums(spark, sf0001):
 def test_only_the_final_report_is_sorted(spark, sf0001):
     text = plan_text(detail.loan_detail(spark, sf0001))
     assert text.count("rangepartitioning") == 1
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_merges_shuffle_once_by_key(spark, tmp_path):
+    import datetime as dt
+
+    from loanbook.operators import history as hist
+    from loanbook.schemas import DETAIL_SCHEMA, HISTORY_SCHEMA
+
+    spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(str(tmp_path / "h"))
+    spark.createDataFrame([], DETAIL_SCHEMA).write.parquet(str(tmp_path / "s"))
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(str(tmp_path / "h"))
+    snapshot = spark.read.schema(DETAIL_SCHEMA).parquet(str(tmp_path / "s"))
+    as_of = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    assert _exchanges(hist.stage_type2_merge(stored, snapshot, as_of)) == 1
+    assert _exchanges(hist.upsert(snapshot, snapshot)) == 1
