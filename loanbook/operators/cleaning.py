@@ -35,10 +35,13 @@ def clean_customers(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Names are capitalized before de-duplication, so records that differ only in the
     case of the name collapse into one. ``by`` names columns (such as ``load_date``)
-    kept in front and taking part in the de-duplication.
+    kept in front and taking part in the de-duplication. Rows are hash-partitioned
+    by ``by`` and CustomerID once: that serves both the de-duplication and the join
+    to loans on the borrower id.
     """
     flat = split_location(raw.select(*by, "CustomerID", "CustomerName", "CustomerLocation"))
-    return flat.withColumn("CustomerName", capitalize_words("CustomerName")).dropDuplicates()
+    named = flat.withColumn("CustomerName", capitalize_words("CustomerName"))
+    return named.repartition(*by, "CustomerID").dropDuplicates()
 
 
 def distinct_loans(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +53,7 @@ def distinct_loans(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     only a handful of records, so this partitioning cannot be skewed. ``by`` names
     columns kept in front and taking part in the de-duplication.
     """
-    return raw.select(*by, *LOAN_FIELDS).repartition("LoanID").dropDuplicates()
+    return raw.select(*by, *LOAN_FIELDS).repartition(*by, "LoanID").dropDuplicates()
 
 
 def distinct_payments(raw: DataFrame) -> DataFrame:

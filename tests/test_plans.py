@@ -66,3 +66,15 @@ def test_merges_shuffle_once_by_key(spark, tmp_path):
     as_of = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
     assert _exchanges(hist.stage_type2_merge(stored, snapshot, as_of)) == 1
     assert _exchanges(hist.upsert(snapshot, snapshot)) == 1
+
+
+def test_loan_detail_shuffles_each_input_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(detail.loan_detail(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # loans, customers, repayments, payment days to the loan join, borrower join, final sort
+    assert text.count("Exchange ") == 6
