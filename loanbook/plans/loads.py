@@ -4,7 +4,7 @@ A daily load computes the loan detail of its load date, persists it as that
 load's snapshot (which also cuts the lineage the merge reads), stages the type-2
 merge against the active rows of the current version, and writes the active,
 closed and rejected rows in one partitioned write. Row counts for the audit are
-gathered during that same write with ``observe``. The version becomes current
+read back from the written version (two columns, grouped). The version becomes current
 only when its commit line is appended, so a load that dies half-way leaves the
 previous version current, and rerunning a committed load is a no-op.
 """
@@ -15,7 +15,7 @@ import datetime as _dt
 import time
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions import utc_instant
@@ -46,24 +46,33 @@ def active_rows(store: VersionedTable, commit: Commit | None) -> DataFrame:
     return store.spark.read.schema(store.schema).parquet(active)
 
 
+def _segment_counts(spark: SparkSession, vdir: str) -> dict[tuple[str, str | None], int]:
+    """Rows per (segment, action) of a written version: a small read of two columns."""
+    try:
+        written = spark.read.parquet(vdir)
+    except Exception as err:  # a version with no rows at all
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return {}
+        raise
+    action = F.col("action") if "action" in written.columns else F.lit(None).cast("string")
+    rows = written.groupBy("segment", action.alias("action")).count().collect()
+    return {(r.segment, r.action): r["count"] for r in rows}
+
+
 def import_base(store: VersionedTable, base: DataFrame) -> Commit:
     """Takes an existing history table as version 0, split into active and other rows."""
     vdir = store.attempt_dir(0)
-    obs = Observation("base")
     segment = F.when(F.col("ActiveInd") == hist.ACTIVE, F.lit("active")).otherwise(F.lit("closed"))
-    staged = base.select(*HISTORY_COLUMNS).withColumn("segment", segment).observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("segment") == "active", F.lit(1))).alias("active"),
-    )
-    staged.write.partitionBy("segment").parquet(vdir)
-    counts = obs.get
+    base.select(*HISTORY_COLUMNS).withColumn("segment", segment).write.partitionBy("segment").parquet(vdir)
+    per_segment = {}
+    for (seg, _), n in _segment_counts(store.spark, vdir).items():
+        per_segment[seg] = per_segment.get(seg, 0) + n
     segments = []
-    if counts["rows"] - counts["active"] > 0:
+    if per_segment.get("closed"):
         segments.append(f"{vdir}/{CLOSED_SEGMENT}")
-    if counts["active"] > 0:
+    if per_segment.get("active"):
         segments.append(f"{vdir}/{ACTIVE_SEGMENT}")
-    return store.commit(0, segments, counts={"history_rows": counts["rows"], "dir": vdir})
+    return store.commit(0, segments, counts={"history_rows": sum(per_segment.values()), "dir": vdir})
 
 
 def persist_snapshot(store: VersionedTable, detail: DataFrame, load_date: str) -> DataFrame:
@@ -107,18 +116,11 @@ def daily_load(
         .when(F.col("action") == "rejected", F.lit("rejected"))
         .otherwise(F.lit("active"))
     )
-    obs = Observation(f"load-{load_date}")
-    counted = staged.observe(
-        obs,
-        *[
-            F.count(F.when(F.col("action") == a, F.lit(1))).alias(a)
-            for a in ("kept", "closed", "inserted", "rejected", "matched")
-        ],
-    )
-    written = counted.where(F.col("action") != "matched").withColumn("segment", segment)
+    written = staged.where(F.col("action") != "matched").withColumn("segment", segment)
     written.write.partitionBy("segment").parquet(vdir)
-    counts = dict(obs.get)
-    snapshot_rows = counts.pop("matched") + counts["inserted"] + counts["rejected"]
+    per_action = {a: n for (_, a), n in _segment_counts(store.spark, vdir).items()}
+    counts = {a: per_action.get(a, 0) for a in ("kept", "closed", "inserted", "rejected")}
+    snapshot_rows = snapshot.count()
     previous_rows = current.counts.get("history_rows", 0) if current else 0
     counts.update(snapshot_rows=snapshot_rows, history_rows=previous_rows + counts["inserted"], dir=vdir)
 
