@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import mixing, simhash, token_files, token_pieces, tokens, warc
+from loanbook.llm import mixing, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
+from loanbook.llm.shared import fold
 from loanbook.sources.store import new_table_root
 
 
@@ -37,3 +38,25 @@ def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """Each document's slot in a reading order that keeps every source at its target weight."""
     return mixing.mixed(spark.read.parquet(f"{data}/documents.parquet")).drop("text")
+
+
+def rule_judged_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's text measures and whether the weighted quality rules keep it."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    return quality_rules.judged(docs)
+
+
+def quality_model(spark: SparkSession, data: str, docs: DataFrame | None = None, folds: int | None = None) -> subwords.Model:
+    """The classifier of ``labels.quality``; with ``folds``, it never learns from fold 0."""
+    labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    if folds:
+        labels = labels.where(fold(F.col("doc_id"), folds) != 0)
+    return subwords.learned(docs or spark.read.parquet(f"{data}/documents.parquet"), labels)
+
+
+def document_quality(spark: SparkSession, data: str, least: float = 0.3) -> DataFrame:
+    """Each document's chance of being marked as good; a fifth of the labels is held out to judge it by."""
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    found = subwords.scored(docs, quality_model(spark, data, docs, folds=5))
+    held_out = fold(F.col("doc_id"), 5) == 0
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
