@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import mixing, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
+from loanbook.llm import line_dedup, mixing, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
 from loanbook.llm.shared import fold
 from loanbook.sources.store import new_table_root
 
@@ -60,3 +60,8 @@ def document_quality(spark: SparkSession, data: str, least: float = 0.3) -> Data
     found = subwords.scored(docs, quality_model(spark, data, docs, folds=5))
     held_out = fold(F.col("doc_id"), 5) == 0
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, data: str) -> DataFrame:
+    """All documents without the lines that an earlier document already has."""
+    return line_dedup.without_repeated_lines(spark.read.parquet(f"{data}/documents.parquet"))
