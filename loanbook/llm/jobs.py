@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import line_dedup, mixing, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
+from loanbook.llm import line_dedup, mixing, neighbours, ngram_filter, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
 from loanbook.llm.shared import fold
 from loanbook.sources.store import new_table_root
 
@@ -51,7 +51,7 @@ def quality_model(spark: SparkSession, data: str, docs: DataFrame | None = None,
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     if folds:
         labels = labels.where(fold(F.col("doc_id"), folds) != 0)
-    return subwords.learned(docs or spark.read.parquet(f"{data}/documents.parquet"), labels)
+    return subwords.learned(docs if docs is not None else spark.read.parquet(f"{data}/documents.parquet"), labels)
 
 
 def document_quality(spark: SparkSession, data: str, least: float = 0.3) -> DataFrame:
@@ -65,3 +65,16 @@ def document_quality(spark: SparkSession, data: str, least: float = 0.3) -> Data
 def deduplicated_lines(spark: SparkSession, data: str) -> DataFrame:
     """All documents without the lines that an earlier document already has."""
     return line_dedup.without_repeated_lines(spark.read.parquet(f"{data}/documents.parquet"))
+
+
+def document_likelihood(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's log10 probability by a model of nine tenths of the corpus; the rest is held out."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    docs = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
+    model, vocabulary = ngram_filter.learned(docs.where(~F.col("held_out")))
+    return ngram_filter.scored(docs, model, vocabulary).withColumn("train_tokens", F.lit(model.total).cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    return neighbours.nearest(spark.read.parquet(f"{data}/embeddings.parquet"), F.col("vec_id") % 50 == 0)

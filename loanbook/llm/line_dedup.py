@@ -134,6 +134,7 @@ def without_repeated_lines(docs: DataFrame, distance: int = 1, least_chars: int
 
     Every row stays, with an empty text if all its lines go; a NULL text stays NULL.
     """
+    docs = docs.drop("n_dropped")
     gone = repeated_lines(docs, distance, least_chars)
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))

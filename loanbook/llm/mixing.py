@@ -74,8 +74,10 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars:
     source's size, so that large sources lead without crowding out the rest. A
     block holds the documents of one source in an equal range of hashes, hence
     in random order. NULL and empty source names share a queue; empty texts
-    count as one character. No rows give no rows.
+    count as one character. Columns of ``docs`` named like the new ones are
+    replaced. No rows give no rows.
     """
+    docs = docs.drop("queue", "block", "slot")
     name = F.coalesce("source", F.lit(""))
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
     sizes = docs.groupBy(name.alias("name")).agg(F.sum(size).alias("size"))
@@ -110,5 +112,6 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars:
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` in the order of the mix, over partitions and within them."""
-    ordered = mixed(docs, weights).withColumn("_order", F.xxhash64("doc_id"))
-    return ordered.orderBy("slot", "_order").select(*docs.columns)
+    own = F.struct(*docs.columns).alias("_row")
+    ordered = mixed(docs.select("doc_id", "text", "source", own), weights)
+    return ordered.orderBy("slot", F.xxhash64("doc_id")).select("_row.*")

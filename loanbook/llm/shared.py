@@ -29,15 +29,15 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def map_column(df: DataFrame, column: str, found: Callable[[list], dict], added: str) -> DataFrame:
-    """``df`` with ``column`` replaced by the columns ``added`` that ``found`` makes of its values.
+def map_column(df: DataFrame, column: str, found: Callable[[list], dict], added: str, keep: bool = False) -> DataFrame:
+    """``df`` with the columns ``added`` that ``found`` makes of the values of ``column``, which goes unless ``keep``.
 
     ``found`` gets up to 256 values at a time, so that very long ones do not add
     up, and returns one list or array for each added column. Other columns pass
-    through untouched.
+    through untouched; one that has the name of an added column is replaced.
     """
-    kept = [c for c in df.columns if c != column]
     more = T.StructType.fromDDL(added)
+    kept = [c for c in df.columns if (keep or c != column) and c.lower() not in map(str.lower, more.names)]
     kinds = {f.name: to_arrow_type(f.dataType) for f in more}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,4 +48,5 @@ def map_column(df: DataFrame, column: str, found: Callable[[list], dict], added:
                 arrays = [part.column(c) for c in kept] + [pa.array(made[c], kind) for c, kind in kinds.items()]
                 yield pa.RecordBatch.from_arrays(arrays, kept + list(kinds))
 
-    return df.select(*kept, column).mapInArrow(run, T.StructType([df.schema[c] for c in kept] + more.fields))
+    read = df.select(*kept) if keep else df.select(*kept, column)
+    return read.mapInArrow(run, T.StructType([df.schema[c] for c in kept] + more.fields))

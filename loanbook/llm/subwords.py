@@ -116,8 +116,11 @@ def learned(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_DOCS) ->
     return train(examples, np.array([int(r["label"]) for r in rows if r["buckets"]], np.int64))
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with score, the chance of label 1, in place of text; wordless and NULL texts get the bias alone."""
+def scored(docs: DataFrame, model: Model, keep: bool = False) -> DataFrame:
+    """``docs`` with score, the chance of label 1, in place of text or, with ``keep``, beside it.
+
+    Wordless and NULL texts get the share of label 1 that training started from.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known: dict[bytes, tuple[float, int]] = {}
 
@@ -137,4 +140,4 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
             found.append(model.chance(sum(sums) + again * model.values[ECHO], sum(counts) + again))
         return {"score": found}
 
-    return map_column(docs, "text", score, "score double")
+    return map_column(docs, "text", score, "score double", keep)
