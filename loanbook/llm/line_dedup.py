@@ -19,7 +19,7 @@ from loanbook.llm.shared import stored
 #: Shorter lines repeat by chance and always stay.
 LEAST_CHARS = 40
 #: An edit changes the counts of two letters at most, by one each.
-_LETTERS = "etaoinrs"
+_LETTERS = "eant"
 
 
 def _lookups(distance: int) -> list[tuple[int, int, int]]:
@@ -49,13 +49,12 @@ def edits(longer: Column, shorter: Column, distance: int) -> Column:
     ends in the last cell. ``longer`` must not be the shorter one.
     """
     band = (1 << (2 * distance + 1)) - 1
-    a, b = F.split(longer, ""), F.split(shorter, "")
     gap = F.length(longer) - F.length(shorter)
     bits = lambda x: x.bitwiseAND(F.lit(band).cast("long"))
     inverse = lambda x: bits(F.bitwise_not(x))
 
-    def step(state: Column, j: Column) -> Column:
-        letter, same = F.get(b, j), F.lit(0).cast("long")
+    def step(letters: Column, state: Column, j: Column) -> Column:
+        a, letter, same = letters["a"], F.get(letters["b"], j), F.lit(0).cast("long")
         for k in range(2 * distance + 1):
             at = j - distance + k
             same = same.bitwiseOR(F.when((at >= 0) & (F.get(a, at) == letter), F.lit(1 << k)).otherwise(F.lit(0)).cast("long"))
@@ -74,7 +73,9 @@ def edits(longer: Column, shorter: Column, distance: int) -> Column:
         F.lit(band >> distance << distance).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), gap.alias("edits")
     )
     steps = F.when(F.length(shorter) > 0, F.sequence(F.lit(0), F.length(shorter) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, start, step)["edits"]
+    # As a lambda's argument, the letters are split once and not at every step.
+    letters = F.array(F.struct(F.split(longer, "").alias("a"), F.split(shorter, "").alias("b")))
+    return F.transform(letters, lambda own: F.aggregate(steps, start, lambda state, j: step(own, state, j))["edits"])[0]
 
 
 def _near_pairs(lines: DataFrame, distance: int) -> DataFrame:

@@ -26,11 +26,10 @@ _BUCKETS = 32  # parts in which the pieces of one length are numbered
 def nonnegative_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 that makes a @ x closest to b, by the active-set method."""
     x, used = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    gram, goal = a.T @ a, a.T @ b
     for _ in range(6 * len(b)):
-        slope = np.where(used, -np.inf, goal - gram @ x)
+        slope = np.where(used, -np.inf, a.T @ (b - a @ x))
         best = int(slope.argmax())
-        if slope[best] <= 1e-9 * max(1.0, abs(goal).max()):
+        if slope[best] <= 1e-9 * max(1.0, abs(b).max()):
             break
         used[best] = True
         while True:

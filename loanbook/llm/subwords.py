@@ -23,7 +23,7 @@ from loanbook.llm.texts import words
 
 BUCKETS = 1 << 17
 #: Labelled documents to learn from, at most; they are chosen by the hashes of their ids.
-SAMPLE_DOCS = 4_000
+SAMPLE_DOCS = 3_000
 #: The last bucket is kept for repeated words.
 ECHO = BUCKETS - 1
 _REMEMBERED = 400_000
@@ -99,7 +99,7 @@ def learned(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_DOCS) ->
     """A model of ``labelled`` (doc_id, label 0 or 1) over ``docs`` (doc_id, text).
 
     At most ``sample`` labelled documents, the first by the hashes of their ids,
-    are reduced to feature counts on the executors and learned from. Rows
+    are reduced to packed feature counts on the executors and learned from. Rows
     without a label count for nothing.
     """
     chosen = labelled.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -107,12 +107,12 @@ def learned(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_DOCS) ->
 
     def reduced(texts: list[str | None]) -> dict:
         found = [counted(t) for t in texts]
-        return {"buckets": [b.tolist() for b, _ in found], "counts": [n.tolist() for _, n in found]}
+        return {"buckets": [b.astype("i4").tobytes() for b, _ in found], "counts": [n.astype("f4").tobytes() for _, n in found]}
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = map_column(texts, "text", reduced, "buckets array<int>, counts array<float>").collect()
+    rows = map_column(texts, "text", reduced, "buckets binary, counts binary").collect()
     rows.sort(key=lambda r: r["doc_id"])
-    examples = [(np.array(r["buckets"], np.int64), np.array(r["counts"], float)) for r in rows if r["buckets"]]
+    examples = [(np.frombuffer(r["buckets"], "i4"), np.frombuffer(r["counts"], "f4")) for r in rows if r["buckets"]]
     return train(examples, np.array([int(r["label"]) for r in rows if r["buckets"]], np.int64))
 
 
