@@ -53,29 +53,38 @@ def edits(longer: Column, shorter: Column, distance: int) -> Column:
     bits = lambda x: x.bitwiseAND(F.lit(band).cast("long"))
     inverse = lambda x: bits(F.bitwise_not(x))
 
-    def step(letters: Column, state: Column, j: Column) -> Column:
-        a, letter, same = letters["a"], F.get(letters["b"], j), F.lit(0).cast("long")
+    def same(letters: Column, j: Column) -> Column:
+        """Which rows of the band have the letter of column j."""
+        found = F.lit(0).cast("long")
         for k in range(2 * distance + 1):
             at = j - distance + k
-            same = same.bitwiseOR(F.when((at >= 0) & (F.get(a, at) == letter), F.lit(1 << k)).otherwise(F.lit(0)).cast("long"))
+            found += F.when((at >= 0) & (F.get(letters["a"], at) == F.get(letters["b"], j)), F.lit(1 << k)).otherwise(F.lit(0))
+        return found
+
+    def step(state: Column, same: Column) -> Column:
         up, down = state["up"], state["down"]
         flat = bits((same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down))
         right, left = down.bitwiseOR(inverse(flat.bitwiseOR(up))), flat.bitwiseAND(up)
         above = F.shiftright(flat, 1)
-        free = F.when(flat.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), gap + distance)) == 0, 1).otherwise(0)
+        free = F.when(flat.bitwiseAND(state["end"]) == 0, 1).otherwise(0)
         return F.struct(
             left.bitwiseOR(inverse(above.bitwiseOR(right))).alias("up"),
             above.bitwiseAND(right).alias("down"),
             (state["edits"] + free).alias("edits"),
+            state["end"].alias("end"),
         )
 
     start = F.struct(
-        F.lit(band >> distance << distance).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), gap.alias("edits")
+        F.lit(band >> distance << distance).cast("long").alias("up"),
+        F.lit(0).cast("long").alias("down"),
+        gap.alias("edits"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), gap + distance).alias("end"),
     )
     steps = F.when(F.length(shorter) > 0, F.sequence(F.lit(0), F.length(shorter) - 1)).otherwise(F.array().cast("array<int>"))
     # As a lambda's argument, the letters are split once and not at every step.
     letters = F.array(F.struct(F.split(longer, "").alias("a"), F.split(shorter, "").alias("b")))
-    return F.transform(letters, lambda own: F.aggregate(steps, start, lambda state, j: step(own, state, j))["edits"])[0]
+    matches = F.transform(letters, lambda own: F.transform(steps, lambda j: same(own, j)))[0]
+    return F.aggregate(matches, start, step)["edits"]
 
 
 def _near_pairs(lines: DataFrame, distance: int) -> DataFrame:
@@ -115,8 +124,8 @@ def repeated_lines(docs: DataFrame, distance: int = 1, least_chars: int = LEAST_
     firsts = stored(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("times")), "firsts")
     pairs = stored(_near_pairs(lines, distance), "pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = named.withColumn("id", F.xxhash64("line")).join(met, "id").groupBy("id").agg(F.min("line").alias("line"))
-    texts = stored(texts.join(firsts.groupBy("id").agg(F.min("first").alias("first")), "id"), "texts")
+    places = firsts.join(met, "id").select("id", "first", "first.*")
+    texts = stored(named.join(places, ["doc_id", "n"]).select("id", "first", "line"), "texts")
     ends = [texts.select(F.col("id").alias(c), F.struct("first", "id", "line").alias(f"{c}_line")) for c in "ab"]
     both = pairs.join(ends[0], "a").join(ends[1], "b").select(
         F.greatest("a_line", "b_line").alias("late"), F.col("a_line.line").alias("x"), F.col("b_line.line").alias("y")
