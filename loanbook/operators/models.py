@@ -71,7 +71,7 @@ def loan_features(loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> Dat
         F.coalesce(F.col("late_payments") / F.col("payments"), F.lit(0.0)).alias("late_share"),
         F.coalesce(F.col("late_days") / F.col("payments"), F.lit(0.0)).alias("mean_late"),
         F.coalesce(F.col("partial_days"), F.lit(0)).cast("double").alias("partial_days"),
-        F.coalesce(F.col("principal_paid") / F.col("LoanAmount"), F.lit(0.0)).alias("paid_share"),
+        F.coalesce(F.try_divide(F.col("principal_paid").cast("double"), F.col("LoanAmount")), F.lit(0.0)).alias("paid_share"),
     )
     return out.fillna(0.0, subset=NUMERIC_FEATURES).fillna("unknown", subset=["LoanType"])
 

@@ -109,7 +109,8 @@ def origination_volume(loans: DataFrame) -> DataFrame:
 
     A LoanID with several records counts once, with its smallest amount.
     """
-    pick = F.min(F.struct("LoanAmount", "OriginationDate", "LoanType")).alias("r")
+    known = F.col("LoanAmount").isNull().alias("unknown")
+    pick = F.min(F.struct(known, "LoanAmount", "OriginationDate", "LoanType")).alias("r")
     one = loans.where(F.col("LoanID").isNotNull()).groupBy("LoanID").agg(pick).select("LoanID", "r.*")
     month = month_start(strict_date("OriginationDate"))
     return one.groupBy(month.alias("month"), "LoanType").agg(
@@ -433,36 +434,36 @@ def resent_files(records: DataFrame) -> DataFrame:
 def missed_instalments(loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
     """Per loan record: instalment months since origination, months paid, months missed.
 
-    Instalments fall in each calendar month after the origination month up to the
-    month before ``as_of``. A month counts as paid when a payment with a positive
-    amount is dated in it; the lateness rule (day of month only) cannot see a
-    month skipped entirely, this report does. Months are counted from the distinct
-    paid months of each loan, so no calendar rows are generated.
+    Instalments fall in each calendar month after the origination month, for the
+    loan's term at most and up to the month before ``as_of``. A closed loan owes
+    nothing after the month of its last payment, and nothing at all if it never had
+    one. A month counts as paid when a payment with a positive amount is dated in it;
+    the lateness rule (day of month only) cannot see a month skipped entirely, this
+    report does. Months are counted from the distinct paid months of each loan, so no
+    calendar rows are generated.
     """
     origin = strict_date("OriginationDate")
     first_due = F.add_months(F.trunc(origin, "month"), 1)
-    last_due = F.add_months(F.lit(as_of.replace(day=1)), -1)
-    expected = F.greatest(F.months_between(last_due, first_due).cast("int") + 1, F.lit(0))
+    term_end = F.add_months(F.trunc(origin, "month"), (F.col("LoanTerm") * 12).cast("int"))
+    last_due = F.least(F.add_months(F.lit(as_of.replace(day=1)), -1), term_end)
     paid_months = (
         payment_days(payments)
         .where(F.col("pay_date").isNotNull() & F.coalesce(F.col("positive"), F.lit(False)))
         .select("LoanID", F.trunc("pay_date", "month").alias("month"))
         .distinct()
     )
-    records = loans.where(F.col("LoanID").isNotNull() & origin.isNotNull()).select(
-        "LoanID", "BorrowerID", "LoanStatus", "OriginationDate", first_due.alias("first_due"), expected.alias("expected_months")
-    ).distinct()
-    in_range = records.join(paid_months, "LoanID", "left").withColumn(
-        "_paid", (F.col("month") >= F.col("first_due")) & (F.col("month") <= last_due)
-    )
-    per_record = in_range.groupBy("LoanID", "BorrowerID", "LoanStatus", "OriginationDate", "expected_months").agg(
-        F.count(F.when(F.col("_paid"), 1)).alias("paid_months")
-    )
-    return per_record.select(
-        "LoanID",
-        "BorrowerID",
-        "LoanStatus",
-        "OriginationDate",
+    own = ["LoanID", "BorrowerID", "LoanStatus", "OriginationDate", "first_due", "last_due"]
+    records = loans.where(F.col("LoanID").isNotNull() & origin.isNotNull())
+    records = records.withColumns({"first_due": first_due, "last_due": last_due}).select(*own).distinct()
+    per_record = records.join(paid_months, "LoanID", "left").groupBy(*own).agg(
+        F.count(F.when(F.col("month").between(F.col("first_due"), F.col("last_due")), 1)).alias("paid_months"),
+        F.max("month").alias("last_paid"),
+    )
+    settled = F.least("last_due", F.coalesce("last_paid", F.add_months("first_due", -1)))
+    end = F.when(F.col("LoanStatus") == "Closed", settled).otherwise(F.col("last_due"))
+    expected = F.greatest(F.months_between(end, "first_due").cast("int") + 1, F.lit(0))
+    return per_record.withColumn("expected_months", expected).select(
+        *own[:4],
         "expected_months",
         F.col("paid_months").cast("int").alias("paid_months"),
         (F.col("expected_months") - F.col("paid_months")).cast("int").alias("missed_months"),

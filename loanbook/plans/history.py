@@ -7,7 +7,9 @@ as a lazy read of the written version.
 
 from __future__ import annotations
 
+import logging
 import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,3 +181,20 @@ def matured_active_loans(spark: SparkSession, data_dir: str, as_of_date: str = F
         "EndDate",
         F.datediff(F.lit(day), utc_date("EndDate")).alias("days_overdue"),
     )
+
+
+def loan_detail_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan history after the daily job has run over each load's JSON files, in date order.
+
+    A load with a bad file, or without files of a dataset, is refused with a warning
+    and leaves the history as it was.
+    """
+    deliveries = tables.read_table(spark, data_dir, "load_deliveries")
+    store = VersionedTable(spark, new_table_root(spark, "file_history"), fresh=True)
+    for (day,) in sorted(deliveries.select("load_date").distinct().collect()):
+        files = deliveries.where(F.col("load_date") == F.lit(day)).select("file_name", "dataset", "body")
+        try:
+            L.load_files(store, files, str(day), utc_instant(day))
+        except (L.BadDeliveryError, L.EmptySnapshotError) as refused:
+            logging.getLogger(__name__).warning("%s", refused)
+    return _by_borrower(store.read())

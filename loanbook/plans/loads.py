@@ -31,6 +31,14 @@ class EmptySnapshotError(ValueError):
     """A full snapshot without rows would close every loan; it is refused."""
 
 
+class LateLoadError(ValueError):
+    """A load older than the latest one in the history can't be merged any more."""
+
+
+class BadDeliveryError(ValueError):
+    """A load lacks a dataset or has a file that can't be read in full; it is refused."""
+
+
 def _segments_of(commit: Commit | None) -> tuple[list[str], str | None]:
     if commit is None:
         return [], None
@@ -97,13 +105,18 @@ def daily_load(
     """Merges one load's loan detail into the history and commits a new version.
 
     ``as_of`` (the closing time of replaced versions) defaults to now. A load whose
-    date and ``as_of`` equal the current commit's was already applied and is skipped.
+    date was committed before, as the latest or earlier, changes nothing; one that is
+    older than the latest but was never committed is refused, as later versions
+    already stand on its absence.
     ``persist=False`` takes ``detail`` as already stored (see ``persist_snapshots``).
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     current = store.current()
-    if current is not None and current.load_date == str(load_date) and current.as_of == as_of.isoformat():
-        return current
+    for done in store.commits():
+        if done.load_date == str(load_date):
+            return done
+    if current is not None and current.load_date is not None and str(load_date) < current.load_date:
+        raise LateLoadError(f"load {load_date} comes after {current.load_date} was merged")
     snapshot = persist_snapshot(store, detail, str(load_date)) if persist else detail
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError(f"load {load_date} delivered no loan rows")
@@ -194,6 +207,29 @@ def rejected_of(store: VersionedTable, commit: Commit) -> DataFrame:
     )
 
 
+def load_files(store: VersionedTable, files: DataFrame, load_date: str, as_of: _dt.datetime | None = None) -> Commit:
+    """Merges one load's JSON files (file_name, dataset, body) into the history.
+
+    Every file is checked before anything is written: the load is refused, with the
+    names of the bad files, when one is malformed or lacks its root array, when a
+    dataset has no file, or when no loan is left.
+    """
+    from loanbook.operators.detail import loan_detail
+    from loanbook.sources.envelope import audit_landed, parse_landed
+    from loanbook.schemas import ENVELOPES
+
+    bad = audit_landed(files).where(F.col("status").isin("corrupt", "no_root"))
+    if names := [f"{r['file_name']} ({r['status']})" for r in bad.orderBy("file_name").limit(20).collect()]:
+        raise BadDeliveryError(f"load {load_date} has bad files: {', '.join(names)}")
+    there = {r["dataset"] for r in files.select("dataset").distinct().collect()}
+    if missing := sorted(set(ENVELOPES) - there):
+        raise BadDeliveryError(f"load {load_date} has no files of {', '.join(missing)}")
+    customers, loans, payments = (
+        parse_landed(files.where(F.col("dataset") == name), name)[0].drop("file_name") for name in ("customers", "loans", "repayments")
+    )
+    return daily_load(store, loan_detail(customers, loans, payments), load_date, as_of)
+
+
 def daily_load_from_files(
     spark: SparkSession,
     customer_path: str,
@@ -205,15 +241,12 @@ def daily_load_from_files(
 ) -> DataFrame:
     """The whole daily job: three JSON deliveries to the merged history, reported by borrower.
 
-    Inputs are read under their declared schemas with ``FAILFAST``, so a malformed
-    file stops the load before anything is written.
+    See ``load_files`` for the deliveries that are refused.
     """
-    from loanbook.operators.detail import loan_detail
-    from loanbook.sources.envelope import read_customers, read_loans, read_repayments
-
-    customers = read_customers(spark, customer_path).select(
-        "CustomerID", "CustomerName", F.struct("City", "State", "Country").alias("CustomerLocation")
-    )
-    detail = loan_detail(customers, read_loans(spark, loan_path), read_repayments(spark, repayment_path))
-    daily_load(store, detail, load_date, as_of)
+    paths = {"customers": customer_path, "loans": loan_path, "repayments": repayment_path}
+    parts = [
+        spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), F.lit(name).alias("dataset"), F.col("value").alias("body"))
+        for name, path in paths.items()
+    ]
+    load_files(store, parts[0].unionByName(parts[1]).unionByName(parts[2]), load_date, as_of)
     return store.read().orderBy(F.col("BorrowerID").asc_nulls_first())

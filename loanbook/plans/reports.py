@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.operators import cleaning, quality, reports, snapshots
 from loanbook.plans.detail import loan_detail_of_load
@@ -216,11 +217,13 @@ def _landed(spark, data_dir, dataset):
 
 
 def _ingest(spark: SparkSession, data_dir: str, dataset: str, name: str) -> DataFrame:
-    rows, quarantine = envelope.parse_landed(_landed(spark, data_dir, dataset), dataset)
+    """Writes the valid files' rows and the invalid files' names and reasons in one pass."""
+    flat = envelope.flat_records(_landed(spark, data_dir, dataset), dataset)
     root = new_table_root(spark, name)
-    quarantine.write.parquet(f"{root}/quarantine")
-    rows.write.parquet(f"{root}/rows")
-    return spark.read.parquet(f"{root}/rows")
+    part = F.when(F.col("reason").isNull(), "rows").otherwise("quarantine")
+    flat.withColumn("part", part).write.partitionBy("part").parquet(root)
+    stored = spark.read.schema(T.StructType([*flat.schema.fields, T.StructField("part", T.StringType())])).parquet(root)
+    return stored.where("part = 'rows'").drop("part", "reason")
 
 
 def ingest_repayment_files(spark: SparkSession, data_dir: str) -> DataFrame:

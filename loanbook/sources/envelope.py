@@ -40,23 +40,57 @@ def json_envelope_scan(
     return explode_records(reader.json(path), root_key)
 
 
+def _text_fields(record: T.StructType, path: str = "$") -> list[str]:
+    """Paths of a record's string fields, those of nested records included."""
+    found = []
+    for field in record:
+        if isinstance(field.dataType, T.StructType):
+            found += _text_fields(field.dataType, f"{path}.{field.name}")
+        elif isinstance(field.dataType, T.StringType):
+            found.append(f"{path}.{field.name}")
+    return found
+
+
 def _parsed(files: DataFrame, dataset: str) -> DataFrame:
+    """``file_name``, ``records`` and the ``reason`` why the body is invalid, NULL for a valid one.
+
+    A body must be one JSON object and nothing else: put into an array before a
+    marker, it has to be the only other element. The root key must hold an array,
+    and each declared field a value of its type; a string field may also hold a
+    number, which is read as its text, but not a truth value or a nested one.
+    """
     root, record = ENVELOPES[dataset]
     typed = T.StructType(envelope_schema(root, record).fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = T.StructType([T.StructField(root, T.StringType()), T.StructField(CORRUPT, T.StringType())])
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return files.select(
-        "file_name",
-        F.from_json("body", typed, opts).alias("typed"),
-        F.from_json("body", raw, opts).alias("raw"),
-    ).select(
+    raw = T.StructType([T.StructField(root, T.ArrayType(T.StringType()))])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("\n,1]")), T.ArrayType(T.StringType()), strict)
+    quoted = F.exists(
+        F.try_variant_get(F.try_parse_json("body"), f"$.{root}", "array<variant>"),
+        lambda row: F.coalesce(
+            F.greatest(
+                *(F.schema_of_variant(F.try_variant_get(row, path, "variant")).rlike("^(BOOLEAN|OBJECT|ARRAY)") for path in _text_fields(record)),
+                F.lit(False),
+            ),
+            F.lit(False),
+        ),
+    )
+    parts = files.select(
         "file_name",
-        F.col(f"typed.{root}").alias("records"),
-        F.col(f"typed.{CORRUPT}").alias("typed_error"),
-        F.col("raw").isNull().alias("not_json"),
-        F.col(f"raw.{CORRUPT}").alias("raw_error"),
-        F.col(f"raw.{root}").alias("root_text"),
+        (F.ltrim(F.regexp_replace("body", "^\\s+", "")).startswith("{") & (F.size(alone) == 2)).alias("object"),
+        F.from_json("body", typed, strict | {"columnNameOfCorruptRecord": CORRUPT}).alias("typed"),
+        F.from_json("body", raw, strict)[root].isNotNull().alias("rooted"),
+        quoted.alias("quoted"),
+    )
+    nonfinite = F.exists(
+        f"typed.{root}",
+        lambda row: F.coalesce(F.greatest(F.lit(False), *(F.isnan(row[f.name]) for f in record if isinstance(f.dataType, T.DoubleType)), F.lit(False)), F.lit(False)),
+    )
+    reason = (
+        F.when(~F.coalesce("object", F.lit(False)), "not_json_object")
+        .when(~F.col("rooted"), "no_root_array")
+        .when(F.col(f"typed.{CORRUPT}").isNotNull() | F.coalesce("quoted", F.lit(False)) | F.coalesce(nonfinite, F.lit(False)), "mistyped_field")
     )
+    return parts.select("file_name", F.col(f"typed.{root}").alias("records"), reason.alias("reason"))
 
 
 def classify_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -67,20 +101,20 @@ def classify_files(files: DataFrame, dataset: str) -> DataFrame:
     ``empty``: the array has no elements; ``ok`` otherwise. ``records`` counts the
     array elements (NULL ones included) for ``ok`` and ``empty`` files.
     """
-    p = _parsed(files, dataset)
-    root_is_array = F.ltrim(F.col("root_text")).startswith("[")
-    corrupt = F.col("not_json") | F.col("raw_error").isNotNull() | (root_is_array & F.col("typed_error").isNotNull())
     status = (
-        F.when(corrupt, "corrupt")
-        .when(F.col("root_text").isNull() | ~root_is_array, "no_root")
+        F.when(F.col("reason") == "no_root_array", "no_root")
+        .when(F.col("reason").isNotNull(), "corrupt")
         .when(F.size("records") == 0, "empty")
         .otherwise("ok")
     )
-    return p.select(
-        "file_name",
-        status.alias("status"),
-        F.when(status.isin("ok", "empty"), F.size("records").cast("bigint")).alias("records"),
-    )
+    count = F.when(F.col("reason").isNull(), F.size("records").cast("bigint"))
+    return _parsed(files, dataset).select("file_name", status.alias("status"), count.alias("records"))
+
+
+def flat_records(files: DataFrame, dataset: str) -> DataFrame:
+    """The records of all valid files and one row for each invalid file, told apart by ``reason``."""
+    staged = _parsed(files, dataset).select("file_name", "reason", F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("records"))).alias("_n", "_r"))
+    return staged.where("reason IS NOT NULL OR _n IS NOT NULL").select("file_name", "reason", "_r.*")
 
 
 def parse_landed(files: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
@@ -89,21 +123,8 @@ def parse_landed(files: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
     ``rows``: one row per array element of every valid file, with ``file_name``;
     ``quarantine``: ``file_name`` and ``reason`` of every file that fails to parse.
     """
-    p = _parsed(files, dataset)
-    root_is_array = F.ltrim(F.col("root_text")).startswith("[")
-    reason = (
-        F.when(F.col("not_json") | F.col("raw_error").isNotNull(), "not_json_object")
-        .when(F.col("root_text").isNull() | ~root_is_array, "no_root_array")
-        .when(F.col("typed_error").isNotNull(), "mistyped_field")
-    )
-    staged = p.withColumn("reason", reason)
-    rows = (
-        staged.where(F.col("reason").isNull())
-        .select("file_name", F.explode("records").alias("_r"))
-        .select("file_name", "_r.*")
-    )
-    quarantine = staged.where(F.col("reason").isNotNull()).select("file_name", "reason")
-    return rows, quarantine
+    flat = flat_records(files, dataset)
+    return flat.where("reason IS NULL").drop("reason"), flat.where("reason IS NOT NULL").select("file_name", "reason")
 
 
 def audit_landed(files: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Daily snapshot deliveries merged into the loan history as they land.
 
-Loan and customer deliveries land as files partitioned by ``load_date``. A
-streaming query over the loan deliveries takes one file per trigger; for every
-load date in a batch, in date order, the job reads that load's customers and the
-payments landed before it, computes the loan detail and runs the type-2 daily
-load. The history's commit log records every merged load, so a restarted stream
-neither repeats a load (it is already committed) nor skips one (the stream
-checkpoint only advances after the batch's merges are committed).
+Loan and customer deliveries land as any number of files below folders named by
+``load_date``. Once both are complete, a marker file announces the date. A
+streaming query over the markers merges each announced load, in date order, from
+all files of its date and the payments landed before it. The history's commit log
+records every merged load, so a restarted stream neither repeats a load (it is
+already committed) nor skips one (the stream's checkpoint only advances after the
+merges are committed). A date announced after a later one was merged is an error.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,35 +26,42 @@ from loanbook.sources.store import VersionedTable
 _LOAD = T.StructField("load_date", T.DateType())
 
 
+def announce_load(spark: SparkSession, marker_dir: str, load_date: str) -> None:
+    """Tells the stream that all loan and customer files of ``load_date`` have landed."""
+    day = spark.range(1).select(F.lit(str(load_date)).cast("date").alias("load_date"))
+    day.coalesce(1).write.mode("append").parquet(marker_dir)
+
+
 def merge_deliveries(
     spark: SparkSession,
+    marker_dir: str,
     loan_dir: str,
     customer_dir: str,
     payments: DataFrame,
     store: VersionedTable,
     checkpoint: str,
 ) -> VersionedTable:
-    """Runs the daily load for every delivered load date, in order, as the deliveries land.
+    """Runs the daily load for every announced load date, in date order.
 
     ``payments`` holds repayment records with ``landed_at``; each load uses those
     landed before its date.
     """
-    loans = spark.readStream.schema(T.StructType(LOAN_RECORD.fields + [_LOAD])).option("maxFilesPerTrigger", 1).parquet(loan_dir)
-    customer_schema = T.StructType(CUSTOMER_RECORD.fields + [_LOAD])
+    markers = spark.readStream.schema(T.StructType([_LOAD])).parquet(marker_dir)
+
+    def of_day(path: str, record: T.StructType, day: _dt.date) -> DataFrame:
+        files = spark.read.schema(T.StructType(record.fields + [_LOAD])).parquet(path)
+        return files.where(F.col("load_date") == F.lit(day)).drop("load_date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = {c.load_date for c in store.commits() if c.load_date}
-        for (day,) in sorted(batch.select("load_date").distinct().collect()):
-            if str(day) in done:
-                continue
-            customers = spark.read.schema(customer_schema).parquet(customer_dir).where(F.col("load_date") == F.lit(day))
-            day_loans = batch.where(F.col("load_date") == F.lit(day)).drop("load_date")
-            landed = payments.where(F.col("landed_at") < F.lit(utc_instant(day))).select(*REPAYMENT_FIELDS)
-            detail = loan_detail(customers.drop("load_date"), day_loans, landed)
-            daily_load(store, detail, str(day), utc_instant(day))
+        for (day,) in sorted(batch.distinct().collect()):
+            if str(day) not in done:
+                landed = payments.where(F.col("landed_at") < F.lit(utc_instant(day))).select(*REPAYMENT_FIELDS)
+                detail = loan_detail(of_day(customer_dir, CUSTOMER_RECORD, day), of_day(loan_dir, LOAN_RECORD, day), landed)
+                daily_load(store, detail, str(day), utc_instant(day))
 
     query = (
-        loans.writeStream.option("checkpointLocation", checkpoint)
+        markers.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()

@@ -62,20 +62,26 @@ def _run(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], N
 
 
 def incremental_ingest(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 8) -> DataFrame:
-    """Lands every repayment file once: a file name seen before is skipped.
+    """Lands every repayment file once: a later delivery under a known name is skipped.
 
-    The landed rows go to ``root/rows`` and the ledger of landed names to
-    ``root/files``; the checkpoint at ``root/_checkpoint`` makes a restart add
-    nothing. Returns the landed table.
+    A file's rows share their landing time and may arrive over several batches; the
+    ledger at ``root/files`` keeps each name's first landing time, which tells the
+    rest of a file from another delivery. The landed rows go to ``root/rows``; the
+    checkpoint at ``root/_checkpoint`` makes a restart add nothing. Returns the
+    landed table.
     """
     rows_path, files_path = f"{root}/rows", f"{root}/files"
-    names_schema = T.StructType([T.StructField("source_file", T.StringType())])
+    ledger = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("first_landed", T.TimestampType())])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, files_path, names_schema, before=batch_id)
-        names = batch.select("source_file").distinct().join(seen, "source_file", "left_anti")
-        write_batch(batch.join(names, "source_file", "left_semi"), rows_path, batch_id)
-        write_batch(names, files_path, batch_id)
+        seen = read_batches(spark, files_path, ledger, before=batch_id)
+        here = batch.groupBy("source_file").agg(F.min("landed_at").alias("here"))
+        names = here.join(seen, "source_file", "left").select(
+            "source_file", F.coalesce("first_landed", "here").alias("first_landed"), F.col("first_landed").isNull().alias("new")
+        )
+        rows = batch.join(names, "source_file").where(F.col("landed_at") == F.col("first_landed"))
+        write_batch(rows.select(*LANDED_COLUMNS), rows_path, batch_id)
+        write_batch(names.where("new").drop("new"), files_path, batch_id)
 
     _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", land)
     return landed_rows(spark, root)

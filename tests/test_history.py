@@ -200,3 +200,30 @@ def test_daily_load_from_json_files(spark, tmp_path):
         "Mira O'dell-ray", 9840.0, 8, 200.0, 1
     )
     assert r.EndDate == dt.datetime(2021, 2, 28)
+
+
+def test_repeating_an_earlier_load_changes_nothing(spark):
+    store = VersionedTable(spark, new_table_root(spark, "test_repeat"), fresh=True)
+    first = L.daily_load(store, snap(spark, A, C), "2024-06-01", T1)
+    L.daily_load(store, snap(spark, B_CITY), "2024-06-03", T2)
+    before = sorted(map(str, store.read().collect()))
+    assert L.daily_load(store, snap(spark, A, C), "2024-06-01", T1) == first
+    assert sorted(map(str, store.read().collect())) == before
+    with pytest.raises(L.LateLoadError):
+        L.daily_load(store, snap(spark, A), "2024-06-02", T2)
+
+
+def test_a_load_with_one_bad_file_leaves_the_history_alone(spark):
+    store = VersionedTable(spark, new_table_root(spark, "test_bad_file"), fresh=True)
+    L.daily_load(store, snap(spark, A, C), "2024-06-01", T1)
+    before = sorted(map(str, store.read().collect()))
+    # Made-up deliveries: of three loan files, one has another root key.
+    bodies = [("customers", '{"CustomerData": []}'), ("repayments", '{"LoanRepaymentData": []}')]
+    bodies += [("loans", '{"LoanData": [{"LoanID": "L1"}]}')] * 2 + [("loans", '{"Loans": [{"LoanID": "L2"}]}')]
+    rows = [(f"{n}.json", dataset, body) for n, (dataset, body) in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "file_name string, dataset string, body string")
+    with pytest.raises(L.BadDeliveryError, match="4.json"):
+        L.load_files(store, files, "2024-06-02", T2)
+    with pytest.raises(L.BadDeliveryError, match="repayments"):
+        L.load_files(store, files.where("dataset <> 'repayments' AND file_name <> '4.json'"), "2024-06-02", T2)
+    assert sorted(map(str, store.read().collect())) == before

@@ -19,8 +19,18 @@ BODIES = {
     "csv.json": "LoanID,PaymentDate\nL1,2024-01-01",
     "wrong_root.json": '{"Loans": [{"LoanID": "L5"}]}',
     "root_not_array.json": '{"LoanData": {"LoanID": "L6"}}',
+    "two_objects.json": '{"LoanData": []} {"LoanData": []}',
+    "text_after.json": '{"LoanData": []} end',
+    "more_fields.json": '{"LoanData": []}, "LoanData"',
+    "single_quotes.json": "{'LoanData': [{'LoanID': 'L8'}]}",
+    "truth_as_text.json": '{"LoanData": [{"LoanID": true}]}',
+    "object_as_text.json": '{"LoanData": [{"LoanID": {"a": 1}}]}',
+    "nan.json": '{"LoanData": [{"LoanID": "L9", "EMIAmount": NaN}]}',
+    "nan_text.json": '{"LoanData": [{"LoanID": "L9", "EMIAmount": "NaN"}]}',
+    "root_text.json": '{"LoanData": "[abc"}',
     "number_as_text.json": '{"LoanData": [{"LoanID": 7, "LoanStatus": "Active"}]}',
 }
+INVALID = ["two_objects", "text_after", "more_fields", "single_quotes", "truth_as_text", "object_as_text", "nan", "nan_text"]
 
 
 def landed(spark):
@@ -37,6 +47,8 @@ def test_audit_statuses(spark):
         "truncated.json": ("corrupt", None),
         "empty.json": ("corrupt", None),
         "csv.json": ("corrupt", None),
+        **{f"{name}.json": ("corrupt", None) for name in INVALID},
+        "root_text.json": ("no_root", None),
         "wrong_root.json": ("no_root", None),
         "root_not_array.json": ("no_root", None),
         "number_as_text.json": ("ok", 1),
@@ -46,7 +58,7 @@ def test_audit_statuses(spark):
 def test_parse_quarantines_invalid_files(spark):
     rows, quarantine = envelope.parse_landed(landed(spark), "loans")
     bad = {r.file_name: r.reason for r in quarantine.collect()}
-    assert set(bad) == {"fraction.json", "text_number.json", "truncated.json", "empty.json", "csv.json", "wrong_root.json", "root_not_array.json"}
+    assert set(bad) == {"fraction.json", "text_number.json", "truncated.json", "empty.json", "csv.json", "wrong_root.json", "root_not_array.json", "root_text.json", *(f"{name}.json" for name in INVALID)}
     assert bad["fraction.json"] == "mistyped_field" and bad["wrong_root.json"] == "no_root_array"
     out = sorted(((r.file_name, r.LoanID, r.LoanAmount) for r in rows.collect()), key=str)
     assert out == sorted(
