@@ -59,13 +59,13 @@ def in_shards(df: DataFrame, key: str, size: Column, shard_size: int, then: Sequ
 class NewFiles:
     """Opens the files of one attempt at a shard under temporary names."""
 
-    def __init__(self, root: str, suffix: str) -> None:
-        self.root, self.suffix, self.attempt = root, suffix, uuid.uuid4().hex
+    def __init__(self, root: str, folder: str, suffix: str) -> None:
+        self.root, self.folder, self.suffix, self.attempt = root, folder, suffix, uuid.uuid4().hex
 
     def open(self, shard: int, part: int) -> tuple[pa.NativeFile, str, str]:
         """A stream to write to, its temporary name and the name it will have."""
         store, path = fs.FileSystem.from_uri(self.root)
-        temporary = f"_temporary/{self.attempt}-{shard:06d}-{part:05d}{self.suffix}"
+        temporary = f"{self.folder}/{self.attempt}-{shard:06d}-{part:05d}{self.suffix}"
         return store.open_output_stream(posixpath.join(path, temporary)), temporary, f"part-{shard:06d}-{part:05d}{self.suffix}"
 
 
@@ -74,30 +74,35 @@ def write_shards(
 ) -> DataFrame:
     """Writes ``shards`` to files below ``root`` and returns their manifest, one row per file.
 
-    ``write`` gets the rows of one shard and yields one manifest row per file.
+    ``write`` gets the rows of one shard and yields one manifest row per file. The
+    temporary folder is this run's own. A file that already has a new one's name is
+    never replaced: that raises FileExistsError.
     """
+    folder = f"_temporary-{uuid.uuid4().hex}"
 
     kind = to_arrow_schema(T.StructType.fromDDL(MANIFEST))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in write(batches, NewFiles(root, suffix)):
+        for row in write(batches, NewFiles(root, folder, suffix)):
             yield pa.RecordBatch.from_pylist([row], kind)
 
     def rename(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(root)
         for batch in batches:
             for temporary, name in zip(batch["temporary"], batch["name"]):
-                made = posixpath.join(path, temporary)
+                made, final = posixpath.join(path, temporary), posixpath.join(path, name)
                 # A repeated attempt finds the files that an earlier one has renamed.
                 if store.get_file_info(made).type != fs.FileType.NotFound:
-                    store.move(made, posixpath.join(path, name))
+                    if store.get_file_info(final).type != fs.FileType.NotFound:
+                        raise FileExistsError(final)
+                    store.move(made, final)
             yield batch
 
     store, path = fs.FileSystem.from_uri(root)
-    store.create_dir(posixpath.join(path, "_temporary"), recursive=True)
+    store.create_dir(posixpath.join(path, folder), recursive=True)
     finished = stored(shards.mapInArrow(run, MANIFEST), "manifest")
     named = stored(finished.mapInPandas(rename, finished.schema), "manifest")
-    store.delete_dir(posixpath.join(path, "_temporary"))
+    store.delete_dir(posixpath.join(path, folder))
     return named
 
 
