@@ -4,9 +4,10 @@ Lines within ``distance`` edits are found by a segment join: of distance + 1
 segments of a line, one survives ``distance`` edits unchanged, so a near line
 holds it near the same place. Each line files the hashes of its segments under
 its length and looks up, for each length that is possible, the substrings that
-could be such a segment. Pairs that meet are compared by an edit distance that
-keeps one band of the table as bits of a number. All of it is DataFrame
-expressions; texts are shuffled once, to put the lines that stay together.
+could be such a segment. For one edit, the lines that meet are split on, so that
+only those that agree in all but one small piece make a pair. Pairs are compared
+by an edit distance that keeps one band of the table as bits of a number. All of
+it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from loanbook.llm.shared import stored
 
 #: Shorter lines repeat by chance and always stay.
 LEAST_CHARS = 40
-#: An edit changes the counts of two letters at most, by one each.
-_LETTERS = "eant"
+#: For one edit, lines that share a segment are told apart by this many smaller pieces.
+_PIECES = 16
 
 
 def _lookups(distance: int) -> list[tuple[int, int, int]]:
@@ -87,16 +88,41 @@ def edits(longer: Column, shorter: Column, distance: int) -> Column:
     return F.aggregate(matches, start, step)["edits"]
 
 
-def _near_pairs(lines: DataFrame, distance: int) -> DataFrame:
-    """(a, b): ids of distinct lines that share a segment in time and whose letters could fit."""
-    distinct = lines.groupBy("id").agg(F.first("letters").alias("letters"), F.first("keys").alias("keys"))
-    filed = distinct.select("id", "letters", F.posexplode("keys").alias("kind", "key"))
-    own = filed.where(F.col("kind") <= distance).select("key", F.col("id").alias("b"), F.col("letters").alias("letters_b"))
-    count = lambda c, n: F.shiftrightunsigned(c, 8 * n).bitwiseAND(F.lit(255).cast("long"))
-    apart = sum((F.abs(count("letters", n) - count("letters_b", n)) for n in range(len(_LETTERS))), F.lit(0))
+def _keys(line: Column, size: Column, distance: int) -> list[Column]:
+    """The line's own segments, distance + 1 of them, and then those it looks up."""
+    own = [_segment(line, size, distance, 0, i, 0) for i in range(distance + 1)]
+    return own + [_segment(line, size, distance, *at) for at in _lookups(distance) if at[0] or at[2]]
+
+
+def _finer_keys(line: Column, size: Column) -> list[Column]:
+    """Keys for one edit: the segment without it, and all of the other one but the piece that the edit is in."""
+
+    def without(piece: int, less: int) -> Column:
+        other = size - less
+        start = F.floor(other * piece / _PIECES).cast("int")
+        end = F.floor(other * (piece + 1) / _PIECES).cast("int")
+        return F.xxhash64(other, F.lit(piece), F.substring(line, F.lit(1), start), F.substring(line, end + less + 1, other - end))
+
+    return [without(piece, less) for less in (0, 1) for piece in range(_PIECES)]
+
+
+def _meeting(firsts: DataFrame, distance: int) -> DataFrame:
+    """(id): distinct lines that share a segment with another one; no pairs are made."""
+    filed = firsts.select("id", F.posexplode("keys").alias("kind", "key"))
+    shared = filed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("kind").alias("kind"))
+    shared = shared.where((F.col("low") < F.col("high")) & (F.col("kind") <= distance)).select("key")
+    return filed.join(shared, "key").select("id").distinct()
+
+
+def _near_pairs(texts: DataFrame, distance: int) -> DataFrame:
+    """(a, b): ids of distinct lines that could be within ``distance`` edits by the segments they share."""
+    line, size = F.col("line"), F.length("line")
+    keys, own = (_finer_keys(line, size), _PIECES) if distance == 1 else (_keys(line, size, distance), distance + 1)
+    filed = texts.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
+    other = filed.where(F.col("kind") < own).select("key", F.col("id").alias("b"))
     # Two lines of equal length meet under both names; one order is enough.
-    fits = (apart <= 2 * distance) & (F.col("id") != F.col("b")) & ((F.col("kind") > distance) | (F.col("id") < F.col("b")))
-    return filed.join(own, "key").where(fits).select(F.col("id").alias("a"), "b").distinct()
+    fits = (F.col("id") != F.col("b")) & ((F.col("kind") >= own) | (F.col("id") < F.col("b")))
+    return filed.join(other, "key").where(fits).select(F.col("id").alias("a"), "b").distinct()
 
 
 def repeated_lines(docs: DataFrame, distance: int = 1, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -108,24 +134,15 @@ def repeated_lines(docs: DataFrame, distance: int = 1, least_chars: int = LEAST_
     no row. Rows of ``docs`` with a NULL doc_id or text lose nothing and cost
     others nothing.
     """
-    line, size = F.col("line"), F.length("line")
-    own = [_segment(line, size, distance, 0, i, 0) for i in range(distance + 1)]
-    others = [_segment(line, size, distance, *at) for at in _lookups(distance) if at[0] or at[2]]
-    letters = F.lit(0).cast("long")
-    for n, letter in enumerate(_LETTERS):
-        number = F.least(size - F.length(F.replace(line, F.lit(letter), F.lit(""))), F.lit(255)).cast("long")
-        letters = letters.bitwiseOR(F.shiftleft(number, 8 * n))
     split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    named = split.where(size >= least_chars)
-    lines = stored(
-        named.select("doc_id", "n", F.xxhash64("line").alias("id"), F.hash("line").alias("check"), letters.alias("letters"), F.array(*own, *others).alias("keys")),
-        "lines",
-    )
-    firsts = stored(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("times")), "firsts")
-    pairs = stored(_near_pairs(lines, distance), "pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places = firsts.join(met, "id").select("id", "first", "first.*")
+    named = split.where(F.length("line") >= least_chars)
+    keys = F.array(*_keys(F.col("line"), F.length("line"), distance))
+    lines = stored(named.select("doc_id", "n", F.xxhash64("line").alias("id"), F.hash("line").alias("check"), keys.alias("keys")), "lines")
+    first = F.min(F.struct("doc_id", "n")).alias("first")
+    firsts = stored(lines.groupBy("id", "check").agg(first, F.count("*").alias("times"), F.first("keys").alias("keys")), "firsts")
+    places = firsts.join(_meeting(firsts, distance), "id").select("id", "first", "first.*")
     texts = stored(named.join(places, ["doc_id", "n"]).select("id", "first", "line"), "texts")
+    pairs = _near_pairs(texts, distance)
     ends = [texts.select(F.col("id").alias(c), F.struct("first", "id", "line").alias(f"{c}_line")) for c in "ab"]
     both = pairs.join(ends[0], "a").join(ends[1], "b").select(
         F.greatest("a_line", "b_line").alias("late"), F.col("a_line.line").alias("x"), F.col("b_line.line").alias("y")
@@ -133,7 +150,7 @@ def repeated_lines(docs: DataFrame, distance: int = 1, least_chars: int = LEAST_
     longer = F.length("x") >= F.length("y")
     far = edits(F.when(longer, F.col("x")).otherwise(F.col("y")), F.when(longer, F.col("y")).otherwise(F.col("x")), distance)
     near = both.where(far <= distance).select(F.col("late.id").alias("id"), F.lit(True).alias("near")).distinct()
-    known = firsts.join(near, "id", "left").where("times > 1 OR near")
+    known = firsts.drop("keys").join(near, "id", "left").where("times > 1 OR near")
     gone = lines.select("doc_id", "n", "id", "check").join(known, ["id", "check"])
     gone = gone.where(F.col("near").isNotNull() | (F.struct("doc_id", "n") != F.col("first")))
     return gone.groupBy("doc_id").agg(F.collect_set("n").alias("dropped"))
