@@ -52,9 +52,12 @@ def _repeated_key(dataset: str, records: DataFrame, key: str) -> DataFrame:
 
 
 def _orphans(dataset: str, rule: str, records: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """Raw rows whose ``column`` is NULL or matches no value of ``known`` (a one-column frame)."""
+    """Raw rows whose ``column`` is NULL or matches no value of ``known`` (a one-column frame).
+
+    Rows are summed per value before the join, so that a frequent one is one row in it.
+    """
     ids = known.where(F.col(column).isNotNull()).distinct()
-    orphan = records.join(ids, column, "left_anti")
+    orphan = records.groupBy(column).agg(F.sum("_rows").alias("_rows")).join(ids, column, "left_anti")
     return _rule(dataset, rule, orphan.agg(F.sum("_rows").alias("n")))
 
 

@@ -368,9 +368,16 @@ def duplicate_payment_references(payments: DataFrame) -> DataFrame:
 
 
 def orphan_repayments(payments: DataFrame, loan_snapshots: DataFrame) -> DataFrame:
-    """Payments whose LoanID is NULL or matches no loan of any load."""
+    """Payments whose LoanID is NULL or matches no loan of any load.
+
+    The loans are looked up once per payment date, and payments are joined on both,
+    so that a loan with a large share of all payments is spread over its dates.
+    """
     known = loan_snapshots.select("LoanID").where(F.col("LoanID").isNotNull()).distinct()
-    orphans = payments.join(known, "LoanID", "left_anti")
+    unknown = payments.select("LoanID", "PaymentDate").distinct().join(known, "LoanID", "left_anti")
+    unknown = unknown.select(F.col("LoanID").alias("_loan"), F.col("PaymentDate").alias("_date"))
+    same = F.col("LoanID").eqNullSafe(F.col("_loan")) & F.col("PaymentDate").eqNullSafe(F.col("_date"))
+    orphans = payments.join(unknown, same, "left_semi")
     reason = F.when(F.col("LoanID").isNull(), "null_loan").otherwise("unknown_loan")
     return orphans.withColumn("reason", reason)
 
