@@ -417,23 +417,27 @@ def resent_files(records: DataFrame) -> DataFrame:
     """Landed files whose every distinct record already arrived in a strictly earlier file.
 
     A file qualifies when each of its records first landed before the file did.
-    ``earlier_files`` counts the distinct earlier files sharing a record with it;
-    it joins the record copies of the qualifying files only.
+    ``earlier_files`` counts the distinct earlier files sharing a record with it.
+    Records that the same files carry tell the same about them, so files meet only
+    on one record of each such set; a set is known by two hashes over its files.
     """
     fields = ["LoanID", "PaymentDate", "PaymentAmount", "PrincipalPayment", "InterestPayment", "PaymentReferenceNumber"]
     rec = F.xxhash64(*fields).alias("h")
     copies = records.select("source_file", "landed_at", rec, F.struct(*fields).alias("r")).distinct()
-    first = copies.groupBy("h", "r").agg(F.min("landed_at").alias("first_landed"))
-    per_file = copies.join(first, ["h", "r"]).groupBy("source_file").agg(
+    carriers = [F.bit_xor(F.xxhash64(F.lit(seed), "source_file", "landed_at")).alias(f"set{seed}") for seed in (1, 2)]
+    per_record = copies.groupBy("h", "r").agg(F.min("landed_at").alias("first_landed"), *carriers)
+    per_file = copies.join(per_record, ["h", "r"]).groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("first_landed") >= F.col("landed_at"), 1)).alias("new_records"),
     )
     resent = per_file.where(F.col("new_records") == 0).select("source_file", "landed_at", "records")
-    mine = copies.join(resent.select("source_file"), "source_file").select(
+    one_each = per_record.groupBy("set1", "set2").agg(F.min(F.struct("h", "r")).alias("one")).select("one.*")
+    telling = copies.join(one_each, ["h", "r"]).select("source_file", "landed_at", "h", "r")
+    mine = telling.join(resent.select("source_file"), "source_file").select(
         F.col("source_file").alias("f"), F.col("landed_at").alias("f_landed"), "h", "r"
     )
-    earlier = mine.join(copies, ["h", "r"]).where(F.col("landed_at") < F.col("f_landed"))
+    earlier = mine.join(telling, ["h", "r"]).where(F.col("landed_at") < F.col("f_landed"))
     counts = earlier.select("f", "source_file").distinct().groupBy("f").agg(F.count(F.lit(1)).alias("earlier_files"))
     return resent.join(counts, resent.source_file == counts.f).select("source_file", "landed_at", "records", "earlier_files")
 

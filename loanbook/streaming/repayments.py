@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions import days_past_due_day, money, money_sum, strict_date
 from loanbook.schemas import REPAYMENT_FIELDS, REPAYMENT_RECORD
-from loanbook.streaming.batches import last_batch, read_batches, write_batch
+from loanbook.streaming.batches import read_batches, write_batch
 
 LANDED_SCHEMA = T.StructType(
     REPAYMENT_RECORD.fields
@@ -32,6 +32,7 @@ LANDED_SCHEMA = T.StructType(
 )
 LANDED_COLUMNS = REPAYMENT_FIELDS + ["source_file", "landed_at"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_MONEY = "decimal(38,2)"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -307,39 +308,20 @@ def current_metrics(spark: SparkSession, deltas_path: str) -> DataFrame:
 def landing_day_totals(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 8) -> DataFrame:
     """Files, rows and money landed per UTC day, as one-day tumbling windows on ``landed_at``.
 
-    The state is one row per day (the set of file names of a day is bounded by
-    that day's deliveries); each batch rewrites the small complete result under
-    its batch id and the latest one is read back.
+    Each batch stores its own sums per day and source file, and the days are added up
+    from those when read, so the stream keeps no state. Money is summed exactly.
     """
-    totals = (
-        landed_stream(spark, source_dir, files_per_trigger)
-        .groupBy(F.window("landed_at", "1 day").alias("w"))
-        .agg(
-            F.collect_set("source_file").alias("_files"),
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("PaymentAmount").alias("amount"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            F.size("_files").cast("bigint").alias("files"),
-            "rows",
-            "amount",
-        )
-    )
-    out = f"{root}/totals"
+    out = f"{root}/sums"
+    by_file = [F.window("landed_at", "1 day").alias("w"), "source_file"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    _run(totals, f"{root}/_checkpoint", store, mode="complete")
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("files", T.LongType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("amount", T.DoubleType()),
-        ]
+        sums = batch.groupBy(*by_file).agg(F.count(F.lit(1)).alias("rows"), money_sum("PaymentAmount").alias("amount"))
+        write_batch(sums.select("w.start", "w.end", "source_file", "rows", F.col("amount").cast(_MONEY)), out, batch_id)
+
+    _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", store)
+    schema = T.StructType.fromDDL(f"start timestamp, end timestamp, source_file string, rows bigint, amount {_MONEY}")
+    days = read_batches(spark, out, schema).groupBy("start", "end")
+    totals = days.agg(
+        F.countDistinct("source_file").alias("files"), F.sum("rows").alias("rows"), F.sum("amount").cast("double").alias("amount")
     )
-    return read_batches(spark, out, schema, only=last_batch(spark, out, schema))
+    return totals.withColumnsRenamed({"start": "window_start", "end": "window_end"})
