@@ -14,12 +14,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from loanbook.plans import detail, history, models, named, reports
+from loanbook.plans import aging, detail, history, models, named, reports
 
 
 def _jobs() -> dict:
     out = {}
-    for module in (detail, history, named, reports, models):
+    for module in (aging, detail, history, named, reports, models):
         for name in dir(module):
             fn = getattr(module, name)
             if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
