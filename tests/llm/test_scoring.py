@@ -57,6 +57,18 @@ def test_likelihood(spark, odd_docs):
     assert ngram_filter.scored(odd_docs, nothing, none).where("n_known = 0").count() == odd_docs.count()
 
 
+def test_likelihood_does_not_depend_on_the_room_for_counts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(rng.randint(0, 80))) for _ in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for bits in (1 << 24, 1 << 16, 1 << 10):  # room for all n-grams, for the frequent ones, for hardly any
+        known = ngram_filter.learned(docs.where("doc_id % 10 > 0"), bits)
+        scores.append(np.array([r.score for r in ngram_filter.scored(docs, *known).orderBy("doc_id").collect()]))
+    for fewer in scores[1:]:
+        assert np.abs(fewer - scores[0]).mean() < 0.03 * np.abs(scores[0]).mean()
+
+
 def test_filter_counts():
     codes = np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64)
     times = np.random.default_rng(4).zipf(1.7, 20_000)
