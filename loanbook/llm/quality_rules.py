@@ -2,8 +2,8 @@
 
 Each rule calls a text good or bad, or abstains. Nobody labels anything:
 expectation-maximisation fits how often each rule says "bad" of good texts and
-of bad ones, and the share of good texts, to the votes of the whole corpus. A
-text's chance of being good then weighs every vote by what it has proved to be
+of several kinds of bad ones, and the share of each, to the votes of the whole
+corpus. A text's chance of being good then weighs every vote by what it has proved to be
 worth, where a plain filter would demand that all rules pass.
 """
 
@@ -24,8 +24,6 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_loud_words long, n_echo_words long"
 )
-#: How many good texts a rule calls bad, at most.
-MOST_WRONG = 0.002
 #: Rule: when it says "bad", and when it says "good"; otherwise it abstains.
 RULES = {
     "length": ("n_words < 20", "n_words BETWEEN 50 AND 100000"),
@@ -76,25 +74,36 @@ def votes() -> Column:
     return F.array(*(F.expr(f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END") for bad, good in RULES.values()))
 
 
-def fitted(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[float, np.ndarray]:
-    """Log-odds of a good text before any vote, and what each rule's "bad" and "good" add to it.
+def fitted(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of each kind of bad text against a good one before any vote, and what each rule's "bad" and "good" add.
 
     ``patterns`` holds the distinct votes (one row each, one column per rule),
-    ``counts`` how many texts cast them. Rules are taken to call good texts bad
-    no more often than ``MOST_WRONG``: bad texts are of many kinds, most of which
-    break one rule, and would else pass for good texts that a rule gets wrong. A
-    few imagined votes keep every chance above zero, also without any text.
+    ``counts`` how many texts cast them. There is a kind of bad text for each
+    rule, which that rule nearly always catches; how the others vote on it is
+    learned. Texts that only one rule calls bad could be of its kind or good
+    ones that it gets wrong. Its abstentions tell: a limit that cuts through
+    ordinary texts leaves many in doubt too, while broken texts lie far beyond.
+    So a rule is expected to be wrong about as often as it abstains on good
+    texts, which weighs as much as the votes do. A few imagined votes keep every
+    chance above zero, also without any text.
     """
-    bad, good = (patterns == -1).astype(float), (patterns == 1).astype(float)
-    share, wrong, caught = 0.8, np.full(patterns.shape[1], MOST_WRONG), np.full(patterns.shape[1], 0.4)
+    bad, good, doubt = ((patterns == vote).astype(float) for vote in (-1, 1, 0))
+    rules = patterns.shape[1]
+    own, total = np.eye(rules, dtype=bool), counts.sum()
+    expected = (counts @ doubt + 0.01) / (total + 10)
+    wrong, share = expected, np.r_[0.8, np.full(rules, 0.2 / rules)]
+    caught = np.where(own, 0.98, np.maximum(0.05, wrong))
     for _ in range(rounds):
-        weights = np.array([np.log(wrong / caught), np.log((1 - wrong) / (1 - caught))])
-        chance = 1 / (1 + np.exp(-np.clip(math.log(share / (1 - share)) + bad @ weights[0] + good @ weights[1], -50, 50)))
-        fine, poor = counts * chance, counts * (1 - chance)
-        share = (fine.sum() + 8) / (counts.sum() + 10)
-        wrong = np.minimum((fine @ bad + 0.01) / (fine @ (bad + good) + 10), MOST_WRONG)
-        caught = (poor @ bad + 2) / (poor @ (bad + good) + 5)
-    return math.log(share / (1 - share)), np.array([np.log(wrong / caught), np.log((1 - wrong) / (1 - caught))])
+        starts = np.log(share[1:] / share[0])
+        weights = np.array([np.log(caught / wrong), np.log((1 - caught) / (1 - wrong))])
+        odds = np.exp(np.clip(starts + bad @ weights[0].T + good @ weights[1].T, -50, 50))
+        fine = counts / (1 + odds.sum(1))
+        poor = odds * fine[:, None]
+        share = np.r_[fine.sum() + 8, poor.sum(0) + 2 / rules] / (total + 10)
+        expected = (fine @ doubt + 0.01) / (fine.sum() + 10)
+        wrong = (fine @ bad + (total + 10) * expected) / (fine @ (bad + good) + total + 10)
+        caught = np.where(own, 0.98, (poor.T @ bad + 10 * wrong) / (poor.T @ (bad + good) + 10))
+    return np.log(share[1:] / share[0]), np.array([np.log(caught / wrong), np.log((1 - caught) / (1 - wrong))])
 
 
 def judged(docs: DataFrame, least: float = 0.5) -> DataFrame:
@@ -109,11 +118,14 @@ def judged(docs: DataFrame, least: float = 0.5) -> DataFrame:
     # At most three to the power of the rules' number rows, for any corpus.
     seen = known.groupBy(votes().alias("votes")).count().collect()
     patterns = np.array([r["votes"] for r in seen], int).reshape(-1, len(RULES))
-    start, weights = fitted(patterns, np.array([r["count"] for r in seen], float))
-    odds = F.lit(float(start))
-    for i in range(len(RULES)):
-        vote = F.col("_votes")[i]
-        odds += F.when(vote == -1, float(weights[0, i])).when(vote == 1, float(weights[1, i])).otherwise(0.0)
+    starts, weights = fitted(patterns, np.array([r["count"] for r in seen], float))
+    odds = F.lit(0.0)
+    for kind, start in enumerate(starts):
+        against = F.lit(float(start))
+        for i in range(len(RULES)):
+            vote = F.col("_votes")[i]
+            against += F.when(vote == -1, float(weights[0, kind, i])).when(vote == 1, float(weights[1, kind, i])).otherwise(0.0)
+        odds += F.exp(against)
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
-    marked = known.withColumn("_votes", votes()).withColumns({"good": 1 / (1 + F.exp(-odds)), "base_failed": failed})
+    marked = known.withColumn("_votes", votes()).withColumns({"good": 1 / (1 + odds), "base_failed": failed})
     return marked.withColumn("kept", ~F.col("base_failed") & (F.col("good") >= least)).drop("_votes")

@@ -20,6 +20,25 @@ def test_repeated_words():
         assert quality_rules.repeated_words(own) == len(inside)
 
 
+def test_a_rule_that_is_often_wrong():
+    rng = np.random.default_rng(7)
+
+    def good_chance(votes, *asked):
+        starts, weights = quality_rules.fitted(*np.unique(votes, axis=0, return_counts=True))
+        asked = np.array(asked)
+        return 1 / (1 + np.exp(starts + (asked == -1) @ weights[0].T + (asked == 1) @ weights[1].T).sum(1))
+
+    fine, first = np.ones(7, int), np.array([-1, 1, 1, 1, 1, 1, 1])
+    # Made-up votes: the first rule's limit lies amid ordinary texts, and some texts break the second and third rule.
+    votes = np.where(rng.random((20_000, 7)) < 0.002, -1, 1)
+    votes[:, 0] = rng.choice([-1, 0, 1], 20_000, p=[0.1, 0.12, 0.78])
+    votes[:800, 1:3] = -1
+    known = good_chance(votes, fine, first, [1, -1, -1, 1, 1, 1, 1])
+    assert known[0] > 0.9 and known[1] > 0.5 and known[2] < 0.1
+    often = np.where(rng.random((20_000, 7)) < [0.1, *[0.01] * 6], -1, 1)
+    assert good_chance(often, fine)[0] > 0.9
+
+
 def test_rules_and_classifier_on_labelled_documents(spark, data_root):
     data = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{data}/labels.parquet")
