@@ -16,7 +16,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = 1024
@@ -72,8 +72,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars:
     ``weights`` gives the target share of each source's text; sources without
     one get the smallest weight. By default a weight is the square root of the
     source's size, so that large sources lead without crowding out the rest. A
-    block holds the documents of one source in an equal range of hashes, hence
-    in random order. NULL and empty source names share a queue; empty texts
+    block holds the documents of one queue that begin in the same ``block_chars``
+    of its text, read in the order of their hashes. NULL and empty source names share a queue; empty texts
     count as one character. Columns of ``docs`` named like the new ones are
     replaced. No rows give no rows.
     """
@@ -89,25 +89,30 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars:
     least = min(weights.values(), default=1.0)
     blocks = {q: -(-n // block_chars) for q, n in queues.items()}
     found = schedule(blocks, {q: weights.get(q, least) for q in queues}, period)
-    shared = docs.sparkSession.sparkContext.broadcast((blocks, found))
+    shared = docs.sparkSession.sparkContext.broadcast(found)
 
-    @F.pandas_udf("queue string, block long, slot long")
-    def slot(source: pd.Series, order: pd.Series) -> pd.DataFrame:
-        blocks, found = shared.value
-        queue = source.where(source.isin(list(blocks)), "\0others")
-        block, slot = np.zeros(len(queue), np.int64), np.zeros(len(queue), np.int64)
+    @F.pandas_udf("long")
+    def slot(queue: pd.Series, block: pd.Series) -> pd.Series:
+        block, slot = block.to_numpy(), np.zeros(len(queue), np.int64)
         for name in queue.unique():
             own = np.flatnonzero(queue == name)
-            share = (order.to_numpy()[own] / 2.0**64 + 0.5) * blocks[name]
-            block[own] = np.clip(share.astype(np.int64), 0, blocks[name] - 1)
-            for first, start, each, length, slots in found[name]:
+            for first, start, each, length, slots in shared.value[name]:
                 late = own[block[own] >= first]
                 turn, place = np.divmod(block[late] - first, each)
                 slot[late] = start + turn * length + np.array(slots)[place]
-        return pd.DataFrame({"queue": queue, "block": block, "slot": slot})
-
-    placed = docs.withColumn("_at", slot(name, F.xxhash64("doc_id")))
-    return placed.select(*docs.columns, "_at.queue", "_at.block", "_at.slot")
+        return pd.Series(slot)
+
+    # Running sums of text: over ranges of hashes first, then within each range.
+    order = F.xxhash64("doc_id")
+    queue = F.when(name.isin(list(top)), name).otherwise("\0others")
+    dealt = docs.withColumns({"queue": queue, "_order": order, "_range": F.shiftright(order, 56), "_size": size})
+    ranges = dealt.groupBy("queue", "_range").agg(F.sum("_size").alias("_sum"))
+    earlier = Window.partitionBy("queue").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("queue", "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("queue", "_range").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_start") + F.coalesce(F.sum("_size").over(before), F.lit(0))
+    cut = dealt.join(F.broadcast(ranges), ["queue", "_range"]).withColumn("block", F.floor(start / block_chars))
+    return cut.select(*docs.columns, "queue", "block", slot("queue", "block").alias("slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -47,3 +47,13 @@ def test_mixed_documents(spark, odd_docs):
     ordered = mixing.in_mixed_order(odd_docs)
     assert ordered.columns == odd_docs.columns and ordered.count() == odd_docs.count()
     assert mixing.mixed(odd_docs.limit(0)).count() == 0
+
+
+def test_blocks_hold_equal_text(spark):
+    length = F.when(F.col("id") % 50 == 0, 900).otherwise(F.col("id") % 90)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), length.cast("int")).alias("text"), (F.col("id") % 2).cast("string").alias("source"))
+    found = mixing.mixed(docs, block_chars=2000).toPandas()
+    found["size"] = found.text.str.len() + 1
+    for _, own in found.groupby("queue"):
+        done = own.groupby("block")["size"].sum().cumsum()
+        assert abs(done - 2000 * (done.index + 1)).max() <= 901
