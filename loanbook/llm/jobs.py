@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import line_dedup, mixing, neighbours, ngram_filter, quality_rules, simhash, subwords, token_files, token_pieces, tokens, warc
+from loanbook.llm import alignment, line_dedup, mixing, neighbours, ngram_filter, quality_rules, simhash, subwords, token_files, token_pieces, tokens, url_filter, warc
 from loanbook.llm.shared import fold
 from loanbook.sources.store import new_table_root
 
+#: Addresses decided by rule, whatever the learned filter says.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
@@ -78,3 +87,14 @@ def document_likelihood(spark: SparkSession, data: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding among all others."""
     return neighbours.nearest(spark.read.parquet(f"{data}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, data: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based vocabulary align in each document, and how usual that is."""
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    return alignment.compared(docs, tokens.tokenizer_path("byte_bpe_50k.json"), tokens.tokenizer_path("piece_bpe_32k.model"))
+
+
+def judged_urls(spark: SparkSession, data: str) -> DataFrame:
+    """Whether to take each page, by the rules for its host and path or by the learned filter."""
+    return url_filter.judged(spark.read.parquet(f"{data}/pages.parquet"), "page_id", url_filter.learned(url_filter.examples(spark)), URL_RULES)
