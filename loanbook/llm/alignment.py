@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -33,6 +35,8 @@ from loanbook.llm.shared import map_column, stored
 COMMON_PAIRS = 1 << 18
 #: A worker counts so many id pairs at a time.
 COUNTED_AT_ONCE = 1 << 22
+#: An encoder forgets what it knows when the parts of texts that it knows are longer together.
+REMEMBERED_CHARS = 1 << 22
 _NO_IDS = np.zeros(0, np.int64)
 _pairs: dict[str, "TokenizerPair"] = {}
 
@@ -100,39 +104,62 @@ class Alignment:
         return product(a, b.transposed)[:2]
 
 
+class Encoder:
+    """Token ids of texts, part by part, as no token crosses the border of two parts; each distinct part is encoded once."""
+
+    def __init__(self, parts: str, encode: Callable[[list[str]], list[list[int]]], spelled: list[bytes]) -> None:
+        self.parts, self.encode, self.spelled = re.compile(parts).findall, encode, spelled
+        self.sizes = np.array(list(map(len, spelled)))
+        self.known: dict[str, bytes | None] = {}
+        self.held = 0
+
+    def __call__(self, text: str) -> np.ndarray | None:
+        """The ids of ``text``; None where they don't give it back."""
+        own, known = self.parts(text), self.known
+        if new := [p for p in set(own) if p not in known]:
+            if self.held > REMEMBERED_CHARS:
+                known.clear()
+                self.held, new = 0, list(set(own))
+            for part, ids in zip(new, self.encode(new)):
+                known[part] = array("I", ids).tobytes() if b"".join(map(self.spelled.__getitem__, ids)) == part.encode() else None
+                self.held += len(part)
+        found = list(map(known.__getitem__, own))
+        return None if None in found else np.frombuffer(b"".join(found), "u4").astype(np.int64)
+
+
 class TokenizerPair:
-    """A byte-level BPE (a) and a sentencepiece model with byte fallback (b)."""
+    """A byte-level BPE (a) and a sentencepiece BPE with byte fallback (b)."""
 
     def __init__(self, a: str, b: bytes) -> None:
         import sentencepiece
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True
+        first, second = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
+        first.encode_special_tokens = True
         letters = _byte_letters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.a_bytes[i] = bytes(map(letters.__getitem__, token)) if set(token) <= letters.keys() else token.encode()
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+        a_bytes = [b""] * first.get_vocab_size()
+        for token, i in first.get_vocab(with_added_tokens=False).items():
+            a_bytes[i] = bytes(map(letters.__getitem__, token)) if set(token) <= letters.keys() else token.encode()
+        b_bytes = [
+            bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(second.id_to_piece, range(second.get_piece_size())))
         ]
+        # Byte-level tokens hold white space only before other characters; pieces hold spaces only at their start.
+        self.a = Encoder(r"\s*\S+|\s+", lambda parts: [e.ids for e in first.encode_batch_fast(parts, add_special_tokens=False)], a_bytes)
+        self.b = Encoder(r" +[^ ]*", lambda parts: second.encode([p[1:] for p in parts], num_threads=1), b_bytes)
         #: Type that holds the number of any id pair.
-        self.kind = "u4" if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else "u8"
-        self.a_sizes, self.b_sizes = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
-        digits = [str(i).encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.kind = "u4" if len(a_bytes) * len(b_bytes) < 1 << 32 else "u8"
+        digits = [str(i).encode() for i in range(max(len(a_bytes), len(b_bytes)))]
         self.marked = [d + mark for mark in (b",", b"|", b";") for d in digits]
 
     def __call__(self, texts: list[str | None]) -> Iterator[Alignment]:
         """An alignment of each text after a space; it has no tokens where the ids don't give the text back."""
-        given = [t or "" for t in texts]
-        for text, a, b in zip(given, self.a.encode_batch_fast([f" {t}" for t in given], add_special_tokens=False), self.b.encode(given, num_threads=1)):
-            a, whole = a.ids, f" {text}".encode()
-            if not text or any(b"".join(map(t.__getitem__, ids)) != whole for t, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+        for text in texts:
+            a, b = (self.a(f" {text}"), self.b(f" {text}")) if text else (None, None)
+            if a is None or b is None:
                 yield Alignment(_NO_IDS, _NO_IDS, _NO_IDS, _NO_IDS)
-                continue
-            a, b = np.array(a), np.array(b)
-            yield Alignment(a, self.a_sizes[a].cumsum(), b, self.b_sizes[b].cumsum())
+            else:
+                yield Alignment(a, self.a.sizes[a].cumsum(), b, self.b.sizes[b].cumsum())
 
     def group_text(self, found: Alignment) -> bytes:
         """The ids of each group, as in ``1,2|3;4|5,6``."""
@@ -204,13 +231,13 @@ def compared(docs: DataFrame, a: str, b: str, common_pairs: int = COMMON_PAIRS)
     groups_sha256. Repeated rows stay and count each time; other columns go.
     """
     spark, files = docs.sparkSession, _shipped(docs.sparkSession, a, b)
-    width, kind = len(_pair(files).b_bytes), _pair(files).kind
+    width, kind = len(_pair(files).b.spelled), _pair(files).kind
 
     def measure(texts: list[str | None]) -> dict:
         pair, rows = _pair(files), []
         for x in pair(texts):
             at_a, at_b, _ = x.overlaps
-            ids, times = np.unique(x.a[at_a] * len(pair.b_bytes) + x.b[at_b], return_counts=True)
+            ids, times = np.unique(x.a[at_a] * width + x.b[at_b], return_counts=True)
             in_a, in_b = (np.bincount(g.columns, minlength=g.width) for g in x.groups)
             digest = hashlib.sha256(pair.group_text(x)).hexdigest() if len(x.a) else ""
             rows.append((len(x.a), len(x.b), len(in_a), len(at_a), int(in_a @ in_b), digest, ids.astype(kind).tobytes(), times.astype("u4").tobytes()))

@@ -46,6 +46,7 @@ def plain(text, files):
 TEXTS = [
     None, "", " ", "Hello world", "Hello world", "Ünïcödé naïve — ＡＢＣ 🙂🙂 日本語テキスト", "tabs\tand\nlines\r\n\x00", "<|endoftext|> <s> </s> <unk>",
     "a literal \u2581 is lost", "antidisestablishmentarianism 1234567890 " * 3, "zzzzzzzzzzzzzzzzzzzzzzzzz", "\u00a0\u200b\ufeff e\u0301",
+    "spaces  and\n breaks \n mixed\t\t up \u3000 \x1c  \x85 so", "   ends with some \n ", "it's  IT'S 1  2",
 ]
 
 
