@@ -146,7 +146,8 @@ class TokenizerPair:
         ]
         # Byte-level tokens hold white space only before other characters; pieces hold spaces only at their start.
         self.a = Encoder(r"\s*\S+|\s+", lambda parts: [e.ids for e in first.encode_batch_fast(parts, add_special_tokens=False)], a_bytes)
-        self.b = Encoder(r" +[^ ]*", lambda parts: second.encode([p[1:] for p in parts], num_threads=1), b_bytes)
+        space = [second.piece_to_id("▁")]  # encoding adds it before a text, but not to an empty one
+        self.b = Encoder(r" +[^ ]*", lambda parts: [ids or space for ids in second.encode([p[1:] for p in parts], num_threads=1)], b_bytes)
         #: Type that holds the number of any id pair.
         self.kind = "u4" if len(a_bytes) * len(b_bytes) < 1 << 32 else "u8"
         digits = [str(i).encode() for i in range(max(len(a_bytes), len(b_bytes)))]
