@@ -113,6 +113,55 @@ def vintage_repayment_curves(raw_loans: DataFrame, payments: DataFrame, as_of: _
     return curves.withColumn("repaid_share", F.try_divide("principal_repaid", F.col("amount").cast("double")))
 
 
+def time_to_first_late_payment(raw_loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Share of the loans of each type not yet paid late, by months since origination (Kaplan-Meier estimate).
+
+    A loan that was never late is known to be on time up to its last payment only, and
+    leaves the loans at risk there. Payments before the origination don't count.
+    """
+    loans = single_record_loans(raw_loans).select("LoanID", "LoanType", "MonthlyPaymentDay", strict_date("OriginationDate").alias("origin"))
+    days = payment_days(payments).join(loans.where("MonthlyPaymentDay IS NOT NULL"), "LoanID").where("pay_date >= origin")
+    age = _months_after(F.col("pay_date"), F.col("origin"))
+    late = days_past_due_day("pay_date", "MonthlyPaymentDay") > 0
+    seen = days.groupBy("LoanID", "LoanType").agg(F.min(F.when(late, age)).alias("late"), F.max(age).alias("last"))
+    ends = seen.groupBy("LoanType", F.coalesce("late", "last").alias("end")).agg(F.count(F.lit(1)).alias("ended"), F.count("late").alias("first_late"))
+
+    by_age = Window.partitionBy("LoanType").orderBy("end")
+    ends = ends.withColumn("at_risk", F.sum("ended").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    ends = ends.withColumn("on_time", F.product(1 - F.col("first_late") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The ages since the last one at which a loan ended have the same loans at risk.
+    ends = ends.withColumn("before", F.lag("end", 1, -1).over(by_age)).withColumn("on_time_before", F.lag("on_time", 1, 1.0).over(by_age))
+    ages = ends.select("*", F.explode(_numbers(F.col("before") + 1, F.col("end"))).alias("age"))
+    here = F.col("age") == F.col("end")
+    return ages.select(
+        "LoanType", "age", "at_risk", F.when(here, F.col("first_late")).otherwise(0).alias("first_late"), F.when(here, F.col("on_time")).otherwise(F.col("on_time_before")).alias("on_time_share")
+    )
+
+
+def replayed_interest_split(raw_loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each loan's payment days in order, with the interest that the balance left by the day before justified.
+
+    Interest accrues by the day on a positive balance; what a payment doesn't cover is
+    added to it. A loan is replayed in one row, as a list with at most one element for
+    each day, however many payments it has.
+    """
+    terms = "LoanID", F.col("LoanAmount").cast("double").alias("amount"), "InterestRate", strict_date("OriginationDate").alias("origin")
+    loans = single_record_loans(raw_loans).select(*terms).where("amount IS NOT NULL AND InterestRate IS NOT NULL")
+    days = payment_days(payments.where("PaymentAmount IS NOT NULL")).withColumnRenamed("amount", "amount_paid").join(loans, "LoanID").where("pay_date >= origin")
+    day = F.struct("pay_date", to_double(F.col("amount_paid")).alias("paid"), to_double(F.col("interest")).alias("recorded"))
+    listed = days.groupBy("LoanID", "amount", "InterestRate", "origin").agg(F.sort_array(F.collect_list(day)).alias("days"))
+
+    def replay(done: Column, day: Column) -> Column:
+        accrued = F.greatest(done["balance"], F.lit(0.0)) * F.col("InterestRate") / 100 * F.datediff(day["pay_date"], done["since"]) / 365
+        left = done["balance"] + accrued - day["paid"]
+        row = F.struct(day["pay_date"].alias("PaymentDate"), day["paid"].alias("paid"), accrued.alias("interest_due"), day["recorded"].alias("interest_recorded"), left.alias("balance_after"))
+        return F.struct(left.alias("balance"), day["pay_date"].alias("since"), F.array_append(done["rows"], row).alias("rows"))
+
+    kind = "array<struct<PaymentDate: date, paid: double, interest_due: double, interest_recorded: double, balance_after: double>>"
+    start = F.struct(F.col("amount").alias("balance"), F.col("origin").alias("since"), F.array().cast(kind).alias("rows"))
+    return listed.select("LoanID", F.inline(F.aggregate("days", start, replay)["rows"]))
+
+
 def restated_loan_metrics(loan_snapshots: DataFrame, records: DataFrame, loads: Sequence[_dt.date]) -> DataFrame:
     """Loan metrics that a load reported otherwise than its payments, whenever landed, would have it.
 

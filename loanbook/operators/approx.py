@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions import strict_date
+
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: the rank error is at most n / ACCURACY.
 PERCENTILE_ACCURACY = 100_000
+# A distinct-count sketch has 2 to this power cells: an error of about 0.8 %, 16 KB at most.
+SKETCH_BITS = 14
 
 
 def approx_distinct_borrowers_by_state(detail: DataFrame) -> DataFrame:
@@ -48,3 +52,20 @@ def heavy_hitter_loans(records: DataFrame, share: float = 0.01) -> DataFrame:
     counts = records.where(F.col("LoanID").isNotNull()).groupBy("LoanID").agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= F.lit(share) * total)
+
+
+def daily_borrower_sketches(loans: DataFrame, records: DataFrame) -> DataFrame:
+    """One distinct-count sketch of the borrowers who paid on each payment date.
+
+    A loan's payments of one day are reduced to one row before the join with its
+    borrowers, so a loan that holds a large share of all payments does not weigh.
+    """
+    borrowers = loans.select("LoanID", "BorrowerID").where("BorrowerID IS NOT NULL").distinct()
+    days = records.select("LoanID", strict_date("PaymentDate").alias("day")).where("day IS NOT NULL").distinct()
+    return days.join(borrowers, "LoanID").groupBy("day").agg(F.hll_sketch_agg("BorrowerID", SKETCH_BITS).alias("borrowers"))
+
+
+def borrowers_per_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct borrowers of every month, quarter and year, from the daily sketches alone."""
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("start")) for p in ("month", "quarter", "year")))
+    return sketches.select("borrowers", F.inline(periods)).groupBy("period", "start").agg(F.hll_sketch_estimate(F.hll_union_agg("borrowers")).alias("borrowers"))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import maturity_date, utc_midnight
+from loanbook.functions import maturity_date, strict_date, utc_midnight
 from loanbook.schemas import (
     DETAIL_COLUMNS,
     HISTORY_COLUMNS,
@@ -361,3 +361,27 @@ def changed_rows(
 def stamp_closed(rows: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """History rows marked closed (``N``) with ``EndDate`` at ``as_of``."""
     return rows.withColumn("ActiveInd", F.lit(CLOSED)).withColumn("EndDate", F.lit(as_of))
+
+
+def payments_with_terms_then(history: DataFrame, payments: DataFrame) -> DataFrame:
+    """``payments`` with the terms of the loan version that was in force on their day.
+
+    That is the version closed next after the day or, if none was, the active one;
+    several rows that tie count as their smallest. The day's version is found once for
+    each loan and payment date, by the next closing in time order, and then joined to
+    the payments. Payments without a version stay.
+    """
+    terms = F.struct("EMIAmount", "InterestRate", "LoanStatus", "CustomerCity")
+    known = history.where("LoanID IS NOT NULL").groupBy("LoanID", "ActiveInd", F.when(F.col("ActiveInd") == CLOSED, F.col("EndDate")).alias("closed_at"))
+    known = known.agg(F.min(terms).alias("terms"))
+    closings = known.where((F.col("ActiveInd") == CLOSED) & F.col("closed_at").isNotNull())
+    active = known.where(F.col("ActiveInd") == ACTIVE).select("LoanID", F.col("terms").alias("active"))
+
+    days = payments.select("LoanID", "PaymentDate").where("LoanID IS NOT NULL").distinct()
+    days = days.select("LoanID", "PaymentDate", utc_midnight(strict_date("PaymentDate")).alias("at"))
+    moments = days.unionByName(closings.select("LoanID", F.col("closed_at").alias("at"), F.struct("terms", "closed_at").alias("closing")), allowMissingColumns=True)
+    # From the latest moment back; at the same moment the payment comes first, as its version must end later.
+    later = Window.partitionBy("LoanID").orderBy(F.desc("at"), F.col("closing").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    then = moments.withColumn("closing", F.last("closing", ignorenulls=True).over(later)).where("PaymentDate IS NOT NULL").join(active, "LoanID", "left")
+    then = then.select("LoanID", "PaymentDate", F.coalesce("closing.terms", "active").alias("terms"), "closing.closed_at")
+    return payments.join(then, ["LoanID", "PaymentDate"], "left").select(*payments.columns, "terms.*", "closed_at")

@@ -24,6 +24,18 @@ def vintage_repayment_curves(spark: SparkSession, data_dir: str, load_date: str
     return aging.vintage_repayment_curves(inputs.loans, cleaning.distinct_payments(inputs.payments), tables.as_date(load_date))
 
 
+def time_to_first_late_payment(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
+    """How long loans of each type are paid on time."""
+    inputs = load_inputs(spark, data_dir, load_date)
+    return aging.time_to_first_late_payment(inputs.loans, cleaning.distinct_payments(inputs.payments))
+
+
+def replayed_interest_split(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
+    """The interest that each payment day's balance justified, next to the interest recorded."""
+    inputs = load_inputs(spark, data_dir, load_date)
+    return aging.replayed_interest_split(inputs.loans, cleaning.distinct_payments(inputs.payments))
+
+
 def restated_loan_metrics(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
     """Loan metrics that each load reported wrongly because payments landed late."""
     snapshots = tables.read_table(spark, data_dir, tables.LOAN_SNAPSHOTS)

@@ -13,10 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions import utc_date, utc_instant
+from loanbook.functions import strict_date, utc_date, utc_instant
 from loanbook.operators import history as hist
+from loanbook.operators.cleaning import distinct_payments
+from loanbook.operators.matching import likely_borrowers
 from loanbook.plans import loads as L
 from loanbook.plans.detail import loan_detail_of_load, loan_detail_of_loads
+from loanbook.plans.inputs import all_payments
 from loanbook.plans.schedule import DAILY_LOADS
 from loanbook.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, HISTORY_DDL, HISTORY_KEY
 from loanbook.sources import tables
@@ -97,6 +100,23 @@ def backfill_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, data_dir).read()
 
 
+def payments_with_terms_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the instalment, rate, status and city of its loan on that day, by the history after all loads."""
+    payments = distinct_payments(all_payments(spark, data_dir)).where(strict_date("PaymentDate").isNotNull())
+    return hist.payments_with_terms_then(backfill_loads(spark, data_dir), payments)
+
+
+def likely_borrowers_of_orphans(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
+    """For each load's loans without a known borrower, the customers who most resemble the stored one."""
+    of_loads = F.col("load_date").isin([tables.as_date(d) for d in loads])
+    customers = tables.read_table(spark, data_dir, tables.BORROWER_SNAPSHOTS).where(of_loads)
+    loans = tables.read_table(spark, data_dir, tables.LOAN_SNAPSHOTS).where(of_loads).select("load_date", "LoanID", "BorrowerID").distinct()
+    ids = customers.select("load_date", F.col("CustomerID").alias("BorrowerID")).where("BorrowerID IS NOT NULL").distinct()
+    orphans = loans.join(ids, ["load_date", "BorrowerID"], "left_anti").select("load_date", "LoanID", "BorrowerID")
+    people = customers.select("load_date", "CustomerID", "CustomerName", "CustomerLocation.State")
+    return likely_borrowers(orphans, stored_history(spark, data_dir), people)
+
+
 def current_loan_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active versions after all daily loads."""
     return backfill(spark, data_dir).read().where(F.col("ActiveInd") == hist.ACTIVE)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators import approx, cleaning, models
+from loanbook.operators import approx, cleaning, forecast, models
+from loanbook.operators.aging import single_record_loans
 from loanbook.plans.detail import loan_detail_of_load
 from loanbook.plans.inputs import all_payments, load_inputs
 from loanbook.plans.schedule import LATEST_LOAD
@@ -51,3 +52,20 @@ def default_risk_scoring(spark: SparkSession, data_dir: str, load_date: str = LA
 def borrower_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers of the latest load in behaviour segments (k-means over standardized features)."""
     return models.borrower_segments(loan_detail_of_load(spark, data_dir, LATEST_LOAD))
+
+
+def next_month_collections(spark: SparkSession, data_dir: str, month: str = "2024-05-01") -> DataFrame:
+    """What each loan was expected to pay in ``month``, by what was known when it began, and what it did pay."""
+    loans = single_record_loans(load_inputs(spark, data_dir, LATEST_LOAD).loans)
+    start = tables.as_date(month)
+    path = new_table_root(spark, "monthly_behaviour")
+    forecast.months_of_loans(loans, tables.read_table(spark, data_dir, tables.REPAYMENT_RECORDS), start).write.parquet(path)
+    return forecast.next_month_collections(spark.read.parquet(path), start)
+
+
+def borrowers_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct paying borrowers of each month, quarter and year, from one stored summary per payment day."""
+    loans = load_inputs(spark, data_dir, LATEST_LOAD).loans
+    path = new_table_root(spark, "daily_borrowers")
+    approx.daily_borrower_sketches(loans, tables.read_table(spark, data_dir, tables.REPAYMENT_RECORDS)).write.parquet(path)
+    return approx.borrowers_per_period(spark.read.parquet(path))
