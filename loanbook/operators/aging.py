@@ -39,13 +39,10 @@ def _months_after(month: Column, start: Column) -> Column:
     return F.months_between(F.trunc(month, "month"), F.trunc(start, "month")).cast("int")
 
 
-def instalment_settlement(raw_loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every instalment due before ``as_of``, with the day when the loan's payments first covered it.
+def loans_in_instalments(raw_loans: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Loans that are paid in instalments, with the instalment in cents and the number of the last one due by ``as_of``.
 
-    Money settles the oldest instalment first: number k is covered once the loan's
-    payments add up to k instalments, and a later reversal does not undo that. A day
-    therefore settles the instalments between the highest total before it and its own.
-    Closed loans and loans without usable terms have no rows.
+    Closed loans and loans without usable terms are left out.
     """
     due_day = F.col("MonthlyPaymentDay").between(1, 31)
     open_loan = F.coalesce(F.col("LoanStatus") != "Closed", F.lit(True))
@@ -57,12 +54,26 @@ def instalment_settlement(raw_loans: DataFrame, payments: DataFrame, as_of: _dt.
         F.least(F.col("LoanTerm") * 12, _months_after(F.lit(as_of), strict_date("OriginationDate"))).alias("last"),
         F.col("LoanTerm").isNotNull().alias("has_term"),
     )
-    loans = loans.where("has_term AND origin IS NOT NULL").drop("has_term")
+    return loans.where("has_term AND origin IS NOT NULL").drop("has_term")
+
 
+def instalments_due(loans: DataFrame, as_of: _dt.date) -> DataFrame:
+    """(LoanID, instalment, due_date) of every instalment of ``loans_in_instalments`` due before ``as_of``."""
     month = F.add_months("origin", F.col("instalment"))
     day = F.least(F.col("MonthlyPaymentDay"), F.dayofmonth(F.last_day(month))).cast("int")
     due = loans.select("*", F.explode(_numbers(F.lit(1), F.col("last"))).alias("instalment"))
-    due = due.select("LoanID", "instalment", F.date_add(month, day - 1).alias("due_date")).where(F.col("due_date") < F.lit(as_of))
+    return due.select("LoanID", "instalment", F.date_add(month, day - 1).alias("due_date")).where(F.col("due_date") < F.lit(as_of))
+
+
+def instalment_settlement(raw_loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Every instalment due before ``as_of``, with the day when the loan's payments first covered it.
+
+    Money settles the oldest instalment first: number k is covered once the loan's
+    payments add up to k instalments, and a later reversal does not undo that. A day
+    therefore settles the instalments between the highest total before it and its own.
+    """
+    loans = loans_in_instalments(raw_loans, as_of)
+    due = instalments_due(loans, as_of)
 
     days = payment_days(payments).where((F.col("pay_date") < F.lit(as_of)) & F.col("amount").isNotNull())
     so_far = Window.partitionBy("LoanID").orderBy("pay_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

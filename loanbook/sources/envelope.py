@@ -117,6 +117,12 @@ def flat_records(files: DataFrame, dataset: str) -> DataFrame:
     return staged.where("reason IS NOT NULL OR _n IS NOT NULL").select("file_name", "reason", "_r.*")
 
 
+def ids_of_files(files: DataFrame, dataset: str, field: str) -> DataFrame:
+    """``file_name`` and ``ids``, the distinct values of ``field``, of every valid file."""
+    valid = _parsed(files, dataset).where("reason IS NULL")
+    return valid.select("file_name", F.array_distinct(F.transform("records", lambda record: record[field])).alias("ids"))
+
+
 def parse_landed(files: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) of landed files of one dataset.
 

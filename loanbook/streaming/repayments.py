@@ -47,7 +47,7 @@ def landed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
     )
 
 
-def _run(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Runs a stream over everything available now, then stops; resumable from ``checkpoint``."""
     query = (
         stream.writeStream.outputMode(mode)
@@ -84,7 +84,7 @@ def incremental_ingest(spark: SparkSession, source_dir: str, root: str, files_pe
         write_batch(rows.select(*LANDED_COLUMNS), rows_path, batch_id)
         write_batch(names.where("new").drop("new"), files_path, batch_id)
 
-    _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", land)
+    run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", land)
     return landed_rows(spark, root)
 
 
@@ -127,7 +127,7 @@ def dedup_stream(spark: SparkSession, source_dir: str, root: str, files_per_trig
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    _run(firsts, f"{root}/_checkpoint", store, mode="update")
+    run(firsts, f"{root}/_checkpoint", store, mode="update")
     return distinct_records(spark, out)
 
 
@@ -254,7 +254,7 @@ def loan_metrics_stream(
             valid.select("LoanID", "PaymentDate", "amount", "amount_n", "month"), days_path, batch_id, ["month"]
         )
 
-    _run(fresh_records, f"{root}/_checkpoint", update)
+    run(fresh_records, f"{root}/_checkpoint", update)
     return current_metrics(spark, deltas_path)
 
 
@@ -318,7 +318,7 @@ def landing_day_totals(spark: SparkSession, source_dir: str, root: str, files_pe
         sums = batch.groupBy(*by_file).agg(F.count(F.lit(1)).alias("rows"), money_sum("PaymentAmount").alias("amount"))
         write_batch(sums.select("w.start", "w.end", "source_file", "rows", F.col("amount").cast(_MONEY)), out, batch_id)
 
-    _run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", store)
+    run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", store)
     schema = T.StructType.fromDDL(f"start timestamp, end timestamp, source_file string, rows bigint, amount {_MONEY}")
     days = read_batches(spark, out, schema).groupBy("start", "end")
     totals = days.agg(
