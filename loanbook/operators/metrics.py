@@ -134,23 +134,18 @@ def principal_balance(loans: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def late_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
+def late_payments(loans: DataFrame, days: DataFrame) -> DataFrame:
     """Every (payment, loan record) pair paid after the loan's monthly due day.
 
-    Only the day of month counts. Repeated pairs are kept. Lateness is decided on
-    payment days, and the late days are then joined to the individual payments.
+    Only the day of month counts. Lateness is decided once for each of the payment
+    ``days``, whose row is then repeated for each payment of that day.
     """
-    days = payments.select("LoanID", "PaymentDate").distinct().withColumn("pay_date", strict_date("PaymentDate"))
-    late = days_past_due_day("pay_date", "MonthlyPaymentDay")
-    late_days = (
-        days.join(loans.select("LoanID", "BorrowerID", "MonthlyPaymentDay", "EMIAmount"), "LoanID")
-        .where(late > 0)
-        .select("LoanID", "PaymentDate", "BorrowerID", late.alias("PaymentLateDays"), "EMIAmount")
-    )
-    return payments_with_day_attributes(payments.select("LoanID", "PaymentDate"), late_days).select(
+    joined = _late_days(days.join(loans.select("LoanID", "BorrowerID", "MonthlyPaymentDay", "EMIAmount"), "LoanID"))
+    late = joined.where(F.col("late").isNotNull()).select("*", F.explode(F.sequence(F.lit(1), F.col("payments"))).alias("payment"))
+    return late.select(
         "BorrowerID",
         "LoanID",
-        "PaymentLateDays",
+        F.col("late").alias("PaymentLateDays"),
         "EMIAmount",
         daily_penalty("EMIAmount").alias("Penalty"),
     )

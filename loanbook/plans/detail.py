@@ -41,7 +41,7 @@ def principal_balance(spark: SparkSession, data_dir: str, load_date: str = LATES
 def late_payments(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
     """Every payment made after its loan's due day, with days late and daily penalty."""
     loans, payments = _loans_and_days(spark, data_dir, load_date)
-    return metrics.late_payments(loans, payments)
+    return metrics.late_payments(loans, metrics.payment_days(payments))
 
 
 def late_penalty_per_loan(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:

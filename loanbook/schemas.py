@@ -142,3 +142,18 @@ HISTORY_SCHEMA = T.StructType(
 
 # Column list of the stored history table, as SQL DDL.
 HISTORY_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
+
+
+def _delivered(key: str, kind: T.DataType, record: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(key, kind), T.StructField("source_file", T.StringType()), *record.fields])
+
+
+# The input tables as they are delivered; a file whose column has another type can't be read.
+TABLES = {
+    "borrower_snapshots": _delivered("load_date", T.DateType(), CUSTOMER_RECORD),
+    "loan_snapshots": _delivered("load_date", T.DateType(), LOAN_RECORD),
+    "repayment_records": _delivered("landed_at", T.TimestampType(), REPAYMENT_RECORD),
+    "loan_history": HISTORY_SCHEMA,
+    "landed_files": T.StructType([T.StructField(c, T.StringType()) for c in ("file_name", "dataset", "body")] + [T.StructField("landed_at", T.TimestampType())]),
+    "load_deliveries": T.StructType([T.StructField(c, T.StringType()) for c in ("file_name", "dataset", "body")] + [T.StructField("load_date", T.DateType())]),
+}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions import utc_instant
-from loanbook.schemas import CUSTOMER_FIELDS, LOAN_FIELDS, REPAYMENT_FIELDS
+from loanbook.schemas import CUSTOMER_FIELDS, LOAN_FIELDS, REPAYMENT_FIELDS, TABLES
 
 BORROWER_SNAPSHOTS = "borrower_snapshots"
 LOAN_SNAPSHOTS = "loan_snapshots"
@@ -23,8 +23,8 @@ LANDED_FILES = "landed_files"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table stored as Parquet under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table stored as Parquet under ``data_dir``, read under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def as_date(day: str | _dt.date) -> _dt.date:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions import strict_date, utc_midnight
+from loanbook.schemas import TABLES
 from loanbook.sources.envelope import ids_of_files
-from loanbook.streaming.batches import read_batches, write_batch
+from loanbook.streaming.batches import latest_attempts, read_batches, read_merged, write_batch, write_merged
 from loanbook.streaming.repayments import landed_stream, run
 
 #: Clocks are microseconds since 1970, which no time zone changes.
@@ -27,16 +28,16 @@ _ALERTS = T.StructType(
 )
 _RECORDS = T.StructType([T.StructField(c, T.StringType()) for c in ("dataset", "file_name", "id")] + [T.StructField("landed_at", T.TimestampType())])
 _HOUR = 3_600_000_000
-LANDED_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("file_name", "dataset", "body")] + [T.StructField("landed_at", T.TimestampType())])
+LANDED_FILE = TABLES["landed_files"]
 
 
 def _moved_clock(landed: DataFrame, path: str, batch_id: int) -> tuple[int | None, int | None]:
     """The clock before this batch and after it; None while nothing has landed."""
     spark = landed.sparkSession
-    before = read_batches(spark, path, _CLOCK, before=batch_id).agg(F.max("clock")).first()[0]
+    before = read_merged(spark, path, _CLOCK, batch_id).agg(F.max("clock")).first()[0]
     here = landed.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     now = max((t for t in (before, here) if t is not None), default=None)
-    write_batch(spark.createDataFrame([(now,)], _CLOCK), path, batch_id)
+    write_merged(spark.createDataFrame([(now,)], _CLOCK), path, _CLOCK, batch_id)
     return before, now
 
 
@@ -63,21 +64,21 @@ def missed_instalment_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         month = F.trunc(strict_date("PaymentDate"), "month")
         answers = batch.where((F.col("PaymentAmount") > 0) & F.col("LoanID").isNotNull()).groupBy("LoanID", month.alias("month"))
-        write_batch(answers.agg(F.min("landed_at").alias("answered_at")).where("month IS NOT NULL"), answers_path, batch_id)
+        write_merged(answers.agg(F.min("landed_at").alias("answered_at")).where("month IS NOT NULL"), answers_path, _ANSWERS, batch_id)
         before, now = _moved_clock(batch, f"{root}/clock", batch_id)
         fallen = due.where(F.lit(False) if now is None else F.col("alerted_at") <= _at(now))
         if before is not None:
             fallen = fallen.where(F.col("alerted_at") > _at(before))
-        write_batch(_answered(spark, fallen, answers_path, batch_id + 1).where(in_vain).drop("answered_at"), alerts_path, batch_id)
+        write_batch(_answered(fallen, read_merged(spark, answers_path, _ANSWERS, batch_id + 1)).where(in_vain).drop("answered_at"), alerts_path, batch_id)
 
     run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", update)
     # A payment that landed in time but arrived here after the alert takes it back.
-    return _answered(spark, read_batches(spark, alerts_path, _ALERTS), answers_path).where(in_vain)
+    return _answered(read_batches(spark, alerts_path, _ALERTS), read_batches(spark, answers_path, _ANSWERS)).where(in_vain)
 
 
-def _answered(spark: SparkSession, instalments: DataFrame, path: str, before: int | None = None) -> DataFrame:
+def _answered(instalments: DataFrame, answers: DataFrame) -> DataFrame:
     """``instalments`` with answered_at, when the first payment for their month landed."""
-    answers = read_batches(spark, path, _ANSWERS, before=before).groupBy("LoanID", "month").agg(F.min("answered_at").alias("answered_at"))
+    answers = answers.groupBy("LoanID", "month").agg(F.min("answered_at").alias("answered_at"))
     return instalments.withColumn("month", F.trunc("due_date", "month")).join(answers, ["LoanID", "month"], "left").select(*_ALERTS.fieldNames(), "answered_at")
 
 
@@ -94,15 +95,15 @@ def unpaired_deliveries(spark: SparkSession, source_dir: str, root: str, hours:
     records_path, alerts_path, clock_path = f"{root}/records", f"{root}/unpaired", f"{root}/clock"
     wait = hours * _HOUR
 
-    def known(before: int | None, since: int | None) -> DataFrame:
-        """Records that may be the counterpart of one that landed at ``since`` or later."""
-        found = read_batches(spark, records_path, _RECORDS, before=before)
+    def known(batches: int, since: int | None) -> DataFrame:
+        """Records of the first ``batches`` that may be the counterpart of one that landed at ``since`` or later."""
+        found = read_merged(spark, records_path, _RECORDS, batches)
         return found if since is None else found.where(F.col("landed_at") >= _at(since - wait))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ids = [ids_of_files(batch.where(F.col("dataset") == d), d, field).withColumn("dataset", F.lit(d)) for d, field in (("customers", "CustomerID"), ("loans", "BorrowerID"))]
         files = ids[0].unionByName(ids[1]).join(batch.select("file_name", "landed_at"), "file_name")
-        write_batch(files.select("dataset", "file_name", F.explode("ids").alias("id"), "landed_at"), records_path, batch_id)
+        write_merged(files.select("dataset", "file_name", F.explode("ids").alias("id"), "landed_at"), records_path, _RECORDS, batch_id)
         before, now = _moved_clock(files, clock_path, batch_id)
         if now is not None:
             # What landed exactly ``hours`` ago may still find a counterpart in the next batch.
@@ -113,9 +114,10 @@ def unpaired_deliveries(spark: SparkSession, source_dir: str, root: str, hours:
     stream = spark.readStream.schema(LANDED_FILE).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     run(stream, f"{root}/_checkpoint", update)
     reported = read_batches(spark, alerts_path, _RECORDS)
-    last = read_batches(spark, clock_path, _CLOCK).agg(F.max("clock")).first()[0]
+    batches = 1 + max(latest_attempts(spark, clock_path, _CLOCK), default=-1)
+    last = read_merged(spark, clock_path, _CLOCK, batches).agg(F.max("clock")).first()[0]
     if last is not None:
-        reported = reported.unionByName(_unpaired(known(None, last - wait), wait).where(F.col("landed_at") == _at(last - wait)))
+        reported = reported.unionByName(_unpaired(known(batches, last - wait), wait).where(F.col("landed_at") == _at(last - wait)))
     return reported
 
 

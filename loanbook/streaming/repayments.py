@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loanbook.functions import days_past_due_day, money, money_sum, strict_date
 from loanbook.schemas import REPAYMENT_FIELDS, REPAYMENT_RECORD
-from loanbook.streaming.batches import read_batches, write_batch
+from loanbook.streaming.batches import read_batches, read_merged, write_batch, write_merged
 
 LANDED_SCHEMA = T.StructType(
     REPAYMENT_RECORD.fields
@@ -75,14 +75,14 @@ def incremental_ingest(spark: SparkSession, source_dir: str, root: str, files_pe
     ledger = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("first_landed", T.TimestampType())])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, files_path, ledger, before=batch_id)
+        seen = read_merged(spark, files_path, ledger, batch_id)
         here = batch.groupBy("source_file").agg(F.min("landed_at").alias("here"))
         names = here.join(seen, "source_file", "left").select(
             "source_file", F.coalesce("first_landed", "here").alias("first_landed"), F.col("first_landed").isNull().alias("new")
         )
         rows = batch.join(names, "source_file").where(F.col("landed_at") == F.col("first_landed"))
         write_batch(rows.select(*LANDED_COLUMNS), rows_path, batch_id)
-        write_batch(names.where("new").drop("new"), files_path, batch_id)
+        write_merged(names.where("new"), files_path, ledger, batch_id)
 
     run(landed_stream(spark, source_dir, files_per_trigger), f"{root}/_checkpoint", land)
     return landed_rows(spark, root)
