@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 
 STEPS = 256  # coarse lengths in a sequence
-_BUCKETS = 32  # parts in which the pieces of one length are numbered
+_GROUP_PIECES = 1 << 17  # pieces numbered together
 
 
 def nonnegative_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,6 +143,17 @@ def plan(counts: np.ndarray, steps: int = STEPS) -> list[tuple[tuple[int, ...],
     return [group for free in sizes for group in spare[free]]
 
 
+def _spread(groups: list[tuple[tuple[int, ...], int]], parts: int = 64) -> list[tuple[tuple[int, ...], int]]:
+    """The same sequences dealt evenly over consecutive ``parts``, so that all patterns advance through the pieces together."""
+    found = []
+    for part in range(parts):
+        for n, (lengths, times) in enumerate(groups):
+            phase = 37 * n % parts  # else all rare patterns would wait for the last part
+            if here := (times * (part + 1) + phase) // parts - (times * part + phase) // parts:
+                found.append((lengths, here))
+    return found
+
+
 def _places(groups: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     """Rows (length, first number, first sequence, offset), sorted: where pieces of a length go from a number on."""
     rows, taken, sequence = [], {}, 0
@@ -156,33 +167,46 @@ def _places(groups: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def pack(pieces: DataFrame, key: list[str], capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, key: list[str], capacity: int, order: tuple[str, str] | None = None) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each of them lies in a sequence of ``capacity``.
 
     ``key`` tells the pieces apart; ``length`` is from 1 to ``capacity``.
     Sequences have no gaps before their last piece. Repeated rows get places of
     their own; no pieces, no sequences. ``pieces`` is read several times and
     should be stored.
+
+    ``order`` names two columns, a part and a position unique in it, for pieces that have
+    an order of their own. Pieces of equal length are then handed out in that order,
+    and a sequence is numbered by the first of its pieces.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
-    dealt = pieces.withColumn("_bucket", bucket)
-    sizes = dealt.groupBy("length", "_bucket").count().toPandas()
-    table = np.zeros((capacity + 1, _BUCKETS), np.int64)
-    table[sizes["length"].to_numpy(int), sizes["_bucket"].to_numpy(int)] = sizes["count"]
-    before = np.cumsum(table, axis=1) - table
-    places = _places(plan(table.sum(1)))
-    numbers = int(table.sum()) + 1
-    starts = places[:, 0].astype(object) * numbers + places[:, 1]
-    shared = pieces.sparkSession.sparkContext.broadcast((before, places, starts.astype(np.int64)))
+    if order:
+        group, rank = F.col(order[0]), [order[1]]
+    else:  # groups that do not grow with the number of pieces
+        group, rank = F.pmod(F.xxhash64(*key), F.lit(pieces.count() // _GROUP_PIECES + 1)), key
+    dealt = pieces.withColumn("_group", group)
+    sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_count"))
+    earlier = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("length", "_group", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_start"))
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, count in sizes.groupBy("length").agg(F.sum("_count")).collect():  # one row for each length
+        counts[length] = count
+    groups = plan(counts)
+    places = _places(_spread(groups) if order else groups)
+    numbers = int(counts.sum()) + 1
+    firsts = places[:, 0].astype(object) * numbers + places[:, 1]
+    shared = pieces.sparkSession.sparkContext.broadcast((places, firsts.astype(np.int64)))
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, bucket: pd.Series, number: pd.Series) -> pd.DataFrame:
-        before, places, starts = shared.value
-        n = length.to_numpy(np.int64)
-        rank = before[n, bucket.to_numpy()] + number.to_numpy() - 1
-        at = np.searchsorted(starts, n * numbers + rank, "right") - 1
-        return pd.DataFrame({"sequence_id": places[at, 2] + rank - places[at, 1], "offset": places[at, 3]})
-
-    number = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*key)).cast("long")
-    placed = dealt.withColumn("_number", number).withColumn("_place", place("length", "_bucket", "_number"))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        places, firsts = shared.value
+        n, number = length.to_numpy(np.int64), number.to_numpy(np.int64)
+        at = np.searchsorted(firsts, n * numbers + number, "right") - 1
+        return pd.DataFrame({"sequence_id": places[at, 2] + number - places[at, 1], "offset": places[at, 3]})
+
+    number = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*rank)) - 1
+    placed = dealt.withColumn("_number", number).join(starts, ["length", "_group"])
+    placed = placed.withColumn("_place", place("length", F.col("_start") + F.col("_number"))).select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    if not order:
+        return placed
+    first = F.min(F.shiftleft(F.col(order[0]), 40) + F.col(order[1])).over(Window.partitionBy("sequence_id"))
+    return placed.withColumn("sequence_id", first)
