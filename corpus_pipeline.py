@@ -27,9 +27,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates.
+
+    Rows are told apart by a hash of their id and text, so another text under the
+    same id stays, and so does one of several copies without an id.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_row"))
+    groups = groups.agg(F.first("component_id").alias("_kept"), F.count("*").alias("_times")).where("_kept <> _row OR _times > 1")
+    found = docs.withColumn("_row", row).join(groups, "_row", "left")
+    repeated = found.where("_kept = _row").dropDuplicates(["_row"])
+    return found.where("_kept IS NULL").unionByName(repeated).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
@@ -38,8 +46,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Packs the documents' token ids into sequences of 4096."""
-    return token_pieces.packed(docs, tokens.tokenizer_path())
+    """Packs the documents' token ids into sequences of 4096, numbered in the order in which ``docs`` is stored."""
+    return token_pieces.packed_in_order(docs, tokens.tokenizer_path())
 
 
 STAGES = [
