@@ -26,6 +26,8 @@ CONFIDENCE = 0.97
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
 _LEAF = 32
+#: Cosines that agree in so many decimal places tie; the rest is rounding.
+DIGITS = 12
 
 
 def chi_square(x: np.ndarray, freedom: int) -> np.ndarray:
@@ -90,8 +92,8 @@ def _block(k: int, confidence: float):
         ids, asked = rows["id"].to_numpy(), queries["id"].to_numpy()
         vectors, goals = (np.stack(t["vector"].to_list()).astype(float) for t in (rows, queries))
         scale = lambda v: v / np.sqrt((v * v).sum(1, keepdims=True))
-        # Equal vectors are one to the search; of each, the k + 1 smallest ids can matter.
-        distinct, group = np.unique(vectors, axis=0, return_inverse=True)
+        # Vectors of one direction are one to the search; of each, the k + 1 smallest ids can matter.
+        distinct, group = np.unique(np.round(scale(vectors), DIGITS), axis=0, return_inverse=True)
         order = np.lexsort((ids, group.reshape(-1)))
         starts = np.searchsorted(group.reshape(-1)[order], np.arange(len(distinct) + 1))
         found = search(scale(distinct), scale(goals), k + 1, confidence)
@@ -103,7 +105,7 @@ def _block(k: int, confidence: float):
             at = at[ids[at] != asked[i]]
             size = np.sqrt((vectors[at] ** 2).sum(1)) * np.sqrt((goals[i] ** 2).sum())
             score = (vectors[at] * goals[i]).sum(1) / size
-            top = np.lexsort((ids[at], -score))[:k]
+            top = np.lexsort((ids[at], -np.round(score, DIGITS)))[:k]
             out.append(pd.DataFrame({"query_id": asked[i], "vec_id": ids[at[top]], "score": score[top]}))
         return pd.concat(out)
 
@@ -131,5 +133,5 @@ def nearest(table: DataFrame, asked: Column, k: int = 5, confidence: float = CON
     goals = rows.where("asked").select("id", "vector", "width", every(blocks).alias("block"), own(parts).alias("part"))
     run, schema = _block(k, confidence)
     met = goals.groupBy(*key).cogroup(candidates.groupBy(*key)).applyInPandas(lambda q, v: run(q, v), schema).distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), "vec_id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

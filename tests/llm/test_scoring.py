@@ -116,3 +116,11 @@ def test_neighbours(spark):
         hits += len(set(got[i]) & set(np.lexsort((np.arange(3000), -score))[:5].tolist()))
     assert hits >= 0.9 * 300 and got[0] == [1, 2, 3, 4, 5] and set(got) == set(range(0, 3000, 50))
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_of_one_direction_tie(spark):
+    lengths = np.random.default_rng(3).uniform(0.1, 9, 40)
+    rows = [(i, (n * np.array([0.3, -1.7, 2.9])).tolist(), "clash") for i, n in enumerate(lengths)]
+    table = spark.createDataFrame(rows + rows[7:8], "vec_id long, embedding array<double>, score string")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5] and all(math.isclose(r.score, 1) for r in found)
