@@ -88,6 +88,27 @@ def test_likelihood_does_not_depend_on_the_room_for_counts(spark):
         assert np.abs(fewer - scores[0]).mean() < 0.03 * np.abs(scores[0]).mean()
 
 
+def test_likelihood_equals_a_plain_two_word_model(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.8)) % 3000}" for _ in range(rng.randint(0, 90))) for _ in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [[b"\n", *lower_words(t), b"\n"] for t in texts]
+    words = Counter(w for i, own in enumerate(rows) if i % 10 for w in own[1:])
+    both = Counter(two for i, own in enumerate(rows) if i % 10 for two in zip(own, own[1:]))
+    total, near = sum(words.values()), lambda n: (3 * 2 ** (n.bit_length() - 1) - 1) / 2 if n else 0
+
+    def plain(before, own):
+        single = (near(words[own]) + 0.1) / (total + 0.1 * (len(words) + 1))
+        return math.log10((min(near(both[before, own]), near(words[before])) + 200 * single) / (near(words[before]) + 200))
+
+    expected = np.array([sum(map(plain, own, own[1:])) for own in rows])
+    for bits in (1 << 24, 1 << 15):  # with room for all counts, and with most pairs in further filters
+        known = ngram_filter.learned(docs.where("doc_id % 10 > 0"), bits)
+        assert (known[1].rare is None) == (bits == 1 << 24)
+        found = np.array([r.score for r in ngram_filter.scored(docs, *known).orderBy("doc_id").collect()])
+        assert np.abs(found - expected).mean() < 0.01 * np.abs(expected).mean()
+
+
 def test_filter_counts():
     codes = np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64)
     times = np.random.default_rng(4).zipf(1.7, 20_000)
