@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import days_past_due_day, money, money_sum, strict_date, to_double, utc_midnight
+from loanbook.functions import days_past_due_day, money, money_sum, penalty_owed, strict_date, to_double, utc_midnight
 from loanbook.operators.cleaning import distinct_loans
 from loanbook.operators.metrics import loan_record_metrics, payment_days, payment_days_by_load
 from loanbook.schemas import LOAN_FIELDS
@@ -149,6 +149,59 @@ def time_to_first_late_payment(raw_loans: DataFrame, payments: DataFrame) -> Dat
     )
 
 
+def delinquency_roll_rates(settlement: DataFrame, as_of: _dt.date) -> DataFrame:
+    """How loans move between days-past-due buckets from each month's end to the next.
+
+    Works on ``instalment_settlement``. Money settles the oldest instalment first, so
+    an instalment is a loan's oldest open one from the day that settles the one before
+    it until its own: each month's end falls to one instalment at most.
+    """
+    months = lambda first, last: F.when(last >= first, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    last_month = F.add_months(F.trunc(F.lit(as_of), "month"), -1)
+    in_order = Window.partitionBy("LoanID").orderBy("instalment")
+    never = F.lit(_dt.date.max)
+    since = F.greatest("due_date", F.lag(F.coalesce("settled_on", never)).over(in_order))
+    until = F.least(F.add_months(F.trunc("settled_on", "month"), -1), last_month)
+    oldest = settlement.withColumn("since", F.trunc(since, "month")).select("LoanID", "due_date", F.explode(months(F.col("since"), until)).alias("month"))
+
+    starts = settlement.groupBy("LoanID").agg(F.trunc(F.min("due_date"), "month").alias("first"))
+    ends = starts.select("LoanID", F.explode(months(F.col("first"), last_month)).alias("month")).join(oldest, ["LoanID", "month"], "left")
+    days = F.datediff(F.last_day("month"), "due_date")
+    bucket = F.when(days.isNull(), "current").when(days < 30, "0-29").when(days < 60, "30-59").when(days < 90, "60-89").otherwise("90+")
+    by_month = Window.partitionBy("LoanID").orderBy("month")
+    moves = ends.withColumn("to_bucket", bucket).withColumn("from_bucket", F.lag("to_bucket").over(by_month)).where("from_bucket IS NOT NULL")
+    counted = moves.groupBy("month", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    return counted.withColumn("share", F.col("loans") / F.sum("loans").over(Window.partitionBy("month", "from_bucket")))
+
+
+def monthly_loan_statements(raw_loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Each loan's balance, payments, late days and penalty for every full month before ``as_of``.
+
+    Months without payments have rows. Payments dated before the origination month count in it.
+    """
+    this_month = as_of.replace(day=1)
+    loans = single_record_loans(raw_loans).withColumn("origin", F.trunc(strict_date("OriginationDate"), "month"))
+    loans = loans.where((F.col("origin") < F.lit(this_month)) & F.col("LoanAmount").isNotNull()).select("LoanID", "LoanAmount", "EMIAmount", "MonthlyPaymentDay", "origin")
+    days = payment_days(payments).where(F.col("pay_date") < F.lit(this_month)).join(loans.select("LoanID", "MonthlyPaymentDay", "origin"), "LoanID")
+    late = F.greatest(days_past_due_day("pay_date", "MonthlyPaymentDay"), F.lit(0)) * F.col("payments")
+    paid = days.groupBy("LoanID", F.greatest(F.trunc("pay_date", "month"), F.col("origin")).alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("amount", "principal", "interest")], F.sum(late).alias("late_days")
+    )
+    months = F.explode(F.sequence(F.col("origin"), F.add_months(F.lit(this_month), -1), F.expr("INTERVAL 1 MONTH")))
+    rows = loans.withColumn("month", months).join(paid, ["LoanID", "month"], "left").na.fill(0, ["amount", "principal", "interest", "late_days"])
+    so_far = Window.partitionBy("LoanID").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.col("LoanAmount").cast("decimal(20,0)") - F.sum("principal").over(so_far)
+    return rows.withColumn("closing", closing).select(
+        "LoanID",
+        "month",
+        to_double(F.col("closing") + F.col("principal")).alias("opening_balance"),
+        *[to_double(F.col(c)).alias(c) for c in ("amount", "principal", "interest")],
+        "late_days",
+        penalty_owed("EMIAmount", "late_days").alias("penalty"),
+        to_double(F.col("closing")).alias("closing_balance"),
+    )
+
+
 def replayed_interest_split(raw_loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Each loan's payment days in order, with the interest that the balance left by the day before justified.
 

@@ -103,3 +103,32 @@ def customer_name_variants(customers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("variants"))
         .where(F.col("variants") >= 2)
     )
+
+
+def delivery_drift(records: DataFrame, dataset: str, loads: list) -> DataFrame:
+    """How far the values of each field moved from one load's distinct ``records`` to the next one's.
+
+    The drift is half the summed change of the values' shares: 0 if all keep theirs, 1 if
+    no value stays, NULL if either load is empty. NULL counts as a value. Counts are
+    compared as whole numbers, so the bounds are exact.
+    """
+    fields = [c for c in records.columns if c != "load_date"]
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in fields]))
+    counts = records.distinct().select("load_date", values).groupBy("load_date", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    before, now = pair_with_previous(counts, loads)
+    none = F.lit(0).cast("bigint")
+    both = now.withColumn("old", none).unionByName(before.withColumnRenamed("n", "old").withColumn("n", none))
+    both = both.groupBy("load_date", "field", "value").agg(F.sum("n").alias("n"), F.sum("old").alias("old"))
+    key = ["load_date", "field"]
+    sizes = both.groupBy(*key).agg(
+        F.sum("n").alias("records"), F.sum("old").alias("previous_records"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls")
+    )
+    # One row for each load and field.
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    moved = both.join(F.broadcast(sizes), key).groupBy(*key).agg(
+        F.sum(F.abs(wide("n") * wide("previous_records") - wide("old") * wide("records"))).alias("moved")
+    )
+    days = records.sparkSession.createDataFrame([(d, c) for d in loads[1:] for c in fields], "load_date date, field string")
+    found = days.join(sizes, key, "left").join(moved, key, "left").na.fill(0, ["records", "previous_records", "nulls"])
+    drift = F.try_divide(F.col("moved").cast("double"), F.lit(2.0) * F.col("records") * F.col("previous_records"))
+    return found.select("load_date", F.lit(dataset).alias("dataset"), "field", "records", "previous_records", "nulls", drift.alias("drift"))

@@ -36,6 +36,17 @@ def replayed_interest_split(spark: SparkSession, data_dir: str, load_date: str =
     return aging.replayed_interest_split(inputs.loans, cleaning.distinct_payments(inputs.payments))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
+    """How loans move between days-past-due buckets from month to month, for credit risk."""
+    return aging.delinquency_roll_rates(instalment_settlement(spark, data_dir, load_date), tables.as_date(load_date))
+
+
+def monthly_loan_statements(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
+    """The statement of every loan for every month on book."""
+    inputs = load_inputs(spark, data_dir, load_date)
+    return aging.monthly_loan_statements(inputs.loans, cleaning.distinct_payments(inputs.payments), tables.as_date(load_date))
+
+
 def restated_loan_metrics(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
     """Loan metrics that each load reported wrongly because payments landed late."""
     snapshots = tables.read_table(spark, data_dir, tables.LOAN_SNAPSHOTS)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.operators import cleaning, quality, reports, snapshots
+from loanbook.operators import cleaning, matching, quality, reports, snapshots
+from loanbook.operators.aging import single_record_loans
 from loanbook.plans.detail import loan_detail_of_load
 from loanbook.plans.inputs import all_payments, load_inputs
 from loanbook.plans.schedule import DAILY_LOADS, LATEST_LOAD
+from loanbook.schemas import LOAN_FIELDS
 from loanbook.sources import envelope, tables
 from loanbook.sources.store import new_table_root
 
@@ -184,6 +186,20 @@ def customer_moves(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> Dat
     return snapshots.customer_moves(cleaned, _dates(loads))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
+    """How far each field's values moved since the load before, to catch faulty deliveries before they close loans."""
+    customers = _borrower_snapshots(spark, data_dir).select("load_date", "CustomerID", "CustomerName", "CustomerLocation")
+    both = {"customers": cleaning.split_location(customers), "loans": _loan_snapshots(spark, data_dir).select("load_date", *LOAN_FIELDS)}
+    drifts = [snapshots.delivery_drift(df.where(F.col("load_date").isin(_dates(loads))), name, _dates(loads)) for name, df in both.items()]
+    return drifts[0].unionByName(drifts[1])
+
+
+def unapplied_payment_matches(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
+    """A proposed loan for each payment that names no known loan."""
+    loans = single_record_loans(tables.loans_of_load(_loan_snapshots(spark, data_dir), load_date))
+    return matching.unapplied_payment_matches(orphan_repayments(spark, data_dir), loans, all_payments(spark, data_dir))
+
+
 def loan_status_transitions(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:
     snaps = _loan_snapshots(spark, data_dir).where(F.col("load_date").isin(_dates(loads)))
     return snapshots.loan_status_transitions(snaps, _dates(loads))

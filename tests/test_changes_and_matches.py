@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import history as hist
+from loanbook.operators import snapshots
 from loanbook.operators.matching import likely_borrowers
 from loanbook.plans import exposure, history, models
 from loanbook.plans.loads import run_loads
@@ -144,3 +145,12 @@ def test_names_within_two_edits(spark):
     lonely = people.where("CustomerName <> 'ann lee' AND CustomerName <> 'ann  LEE '")
     found = {(r.name, r.edits) for r in likely_borrowers(orphans.where("LoanID = 'L0'"), history_rows, lonely).collect()}
     assert found == {("an lee", 1), ("nn lee", 1)}
+
+
+def test_drift_bounds_and_an_empty_delivery(spark):
+    first, second, third = (dt.date(2024, 6, day) for day in (1, 2, 3))
+    rows = [(first, "a", None), (first, "b", "x"), (second, "c", None), (second, "d", "x"), (second, "d", "x")]
+    records = spark.createDataFrame(rows, "load_date date, id string, kind string")
+    found = {(r.load_date, r.field): r for r in snapshots.delivery_drift(records, "made up", [first, second, third]).collect()}
+    assert (found[second, "id"].drift, found[second, "kind"].drift, found[second, "kind"].nulls) == (1.0, 0.0, 1)
+    assert (found[third, "id"].records, found[third, "id"].previous_records, found[third, "id"].drift) == (0, 2, None)
