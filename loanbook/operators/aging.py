@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions import days_past_due_day, money, money_sum, penalty_owed, strict_date, to_double, utc_midnight
+from loanbook.functions import days_past_due_day, money, money_sum, penalty_owed, strict_date, to_double, utc_instant, utc_midnight
 from loanbook.operators.cleaning import distinct_loans
-from loanbook.operators.metrics import loan_record_metrics, payment_days, payment_days_by_load
+from loanbook.operators.metrics import days_as_seen, first_landings, loan_record_metrics_by_load, payment_days
 from loanbook.schemas import LOAN_FIELDS
 
 
@@ -231,26 +231,29 @@ def restated_loan_metrics(loan_snapshots: DataFrame, records: DataFrame, loads:
 
     For the restated values a payment counts from its own date on, if that is before its landing.
     """
-    by = ["load_date"]
     names = {
         "PrincipalBalPymntLeft": "balance",
         "LateEMIPaymntDaysCnt": "late_days",
         "TotalPenaltyPaid": "penalty",
         "PartitialPymntDaysCnt": "partial_days",
     }
-    loans = single_record_loans(loan_snapshots.where(F.col("load_date").isin(list(loads))), by)
-    on_time = records.withColumn("landed_at", F.least("landed_at", utc_midnight(strict_date("PaymentDate"))))
-
-    def metrics(payments: DataFrame, prefix: str) -> DataFrame:
-        found = loan_record_metrics(loans, payment_days_by_load(payments, loads), by)
-        return found.select(*by, "LoanID", *[F.col(c).alias(f"{prefix}_{short}") for c, short in names.items()])
-
-    both = metrics(records, "reported").join(metrics(on_time, "restated"), [*by, "LoanID"])
+    views = ["reported", "restated"]
+    by = ["load_date", "LoanID"]
+    loans = single_record_loans(loan_snapshots.where(F.col("load_date").isin(list(loads))), ["load_date"])
+    # Both views come from one pass over the records.
+    on_time = lambda landed: F.least(landed, utc_midnight(strict_date("PaymentDate")))
+    payments = first_landings(records.where(on_time("landed_at") < F.lit(utc_instant(max(loads)))))
+    seen = F.array(*[F.struct(F.lit(v).alias("view"), at.alias("seen")) for v, at in zip(views, (F.col("first_landed"), on_time("first_landed")))])
+    days = days_as_seen(payments.select("*", F.inline(seen)), F.col("seen"), loads, ["view"])
+    found = loan_record_metrics_by_load(loans.withColumn("view", F.explode(F.array(*map(F.lit, views)))), days, ["view"])
+    both = found.groupBy(*by).agg(
+        *[F.max(F.when(F.col("view") == v, F.col(c))).alias(f"{v}_{short}") for v in views for c, short in names.items()]
+    )
     pairs = [(f"reported_{short}", f"restated_{short}") for short in names.values()]
     differs = F.lit(False)
     for reported, restated in pairs:
         differs |= ~F.col(reported).eqNullSafe(F.col(restated))
-    return both.where(differs).select(*by, "LoanID", *[c for pair in pairs for c in pair])
+    return both.where(differs).select(*by, *[c for pair in pairs for c in pair])
 
 
 def borrower_risk_rollup(scores: DataFrame, detail: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.cleaning import clean_customers, distinct_loans, distinct_payments
-from loanbook.operators.metrics import loan_record_metrics, payment_days, payment_days_by_load
+from loanbook.operators.metrics import loan_record_metrics, loan_record_metrics_by_load, payment_days, payment_days_by_load
 from loanbook.schemas import DESCRIPTIVE_COLUMNS, DETAIL_COLUMNS, LOAN_FIELDS
 from loanbook.sources.tables import as_date
 
@@ -74,5 +74,5 @@ def loan_detail_by_load(
     by = ["load_date"]
     customers = clean_customers(customer_snapshots.where(F.col("load_date").isin(dates)), by)
     loans = distinct_loans(loan_snapshots.where(F.col("load_date").isin(dates)), by)
-    metrics = loan_record_metrics(loans, payment_days_by_load(records, dates), by)
+    metrics = loan_record_metrics_by_load(loans, payment_days_by_load(records, dates))
     return _with_borrower(metrics, customers, DETAIL_COLUMNS, by)

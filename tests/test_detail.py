@@ -69,3 +69,16 @@ def test_column_functions(spark):
     assert [r.d for r in out] == [dt.date(2020, 2, 29), None, None, None]
     assert [r.m for r in out] == [dt.date(2021, 2, 28), None, None, None]
     assert df.select(blank_to_null("ref", "null").alias("r")).where(F.col("r") == "null").count() == 1
+
+
+def test_payment_days_have_a_row_only_for_loads_that_see_more(spark):
+    from loanbook.operators.metrics import payment_days_by_load
+
+    at = lambda day: dt.datetime(2024, 6, day, tzinfo=dt.timezone.utc)
+    # Payments made up for the test: one early, one whose second part and its repeat land later.
+    rows = [("L1", "2024-05-02", 5.0, 4.0, 1.0, "a", at(1) - dt.timedelta(days=9))]
+    rows += [("L2", "2024-05-03", 7.0, 7.0, 0.0, ref, at(day)) for ref, day in (("b", 1), ("c", 2), ("c", 3))]
+    records = spark.createDataFrame(rows, "LoanID string, PaymentDate string, PaymentAmount double, PrincipalPayment double, InterestPayment double, PaymentReferenceNumber string, landed_at timestamp")
+    days = payment_days_by_load(records, [f"2024-06-0{n}" for n in range(1, 5)])
+    found = {(r.LoanID, r.first_load.day, r.next_load and r.next_load.day, r.payments, float(r.amount)) for r in days.collect()}
+    assert found == {("L1", 1, None, 1, 5.0), ("L2", 2, 3, 1, 7.0), ("L2", 3, None, 2, 14.0)}

@@ -78,3 +78,9 @@ def test_loan_detail_shuffles_each_input_once(spark, sf0001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # loans, customers, repayments, payment days to the loan join, borrower join, final sort
     assert text.count("Exchange ") == 6
+
+
+def test_restated_metrics_read_the_records_once(spark, sf0001):
+    from loanbook.plans import aging
+
+    assert plan_text(aging.restated_loan_metrics(spark, sf0001)).count("repayment_records.parquet") == 1
