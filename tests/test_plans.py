@@ -84,3 +84,9 @@ def test_restated_metrics_read_the_records_once(spark, sf0001):
     from loanbook.plans import aging
 
     assert plan_text(aging.restated_loan_metrics(spark, sf0001)).count("repayment_records.parquet") == 1
+
+
+def test_resent_files_join_sets_of_files_only(spark, sf0001):
+    """Payment records, the bulk of the data, are shuffled to list their files and then left behind."""
+    joins = [line for line in plan_text(reports.resent_files(spark, sf0001)).splitlines() if "Join" in line]
+    assert joins and not any("named_struct(LoanID" in line for line in joins)
