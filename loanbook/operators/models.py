@@ -37,6 +37,8 @@ NUMERIC_FEATURES = [
     "paid_share",
 ]
 
+SEGMENT_FEATURES = ["loans", "exposure", "principal_left", "late_days", "partial_days"]
+
 
 def loan_features(loans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
     """One row per loan record: its terms plus repayment behaviour up to ``as_of``.
@@ -115,8 +117,8 @@ def area_under_roc(scores: DataFrame) -> float:
     )
 
 
-def borrower_segments(detail: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
-    """Borrowers clustered by lateness, partial payments and exposure (standardized k-means)."""
+def borrower_features(detail: DataFrame) -> DataFrame:
+    """Loans, exposure, principal left, late days and partial-payment days of each borrower."""
     per_borrower = detail.where(F.col("BorrowerID").isNotNull()).groupBy("BorrowerID").agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("LoanAmount").cast("double").alias("exposure"),
@@ -124,14 +126,20 @@ def borrower_segments(detail: DataFrame, k: int = 4, seed: int = 11) -> DataFram
         F.coalesce(F.sum("LateEMIPaymntDaysCnt"), F.lit(0)).cast("double").alias("late_days"),
         F.coalesce(F.sum("PartitialPymntDaysCnt"), F.lit(0)).cast("double").alias("partial_days"),
     )
-    cols = ["loans", "exposure", "principal_left", "late_days", "partial_days"]
-    per_borrower = per_borrower.fillna(0.0, subset=cols)
+    return per_borrower.fillna(0.0, subset=SEGMENT_FEATURES)
+
+
+def borrower_segments(per_borrower: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
+    """Borrowers clustered by lateness, partial payments and exposure (standardized k-means).
+
+    The rows of ``borrower_features`` are read several times: pass them stored.
+    """
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
     model = pipeline.fit(per_borrower)
-    return model.transform(per_borrower).select("BorrowerID", F.col("segment").cast("int"), *cols)
+    return model.transform(per_borrower).select("BorrowerID", F.col("segment").cast("int"), *SEGMENT_FEATURES)

@@ -51,7 +51,9 @@ def default_risk_scoring(spark: SparkSession, data_dir: str, load_date: str = LA
 
 def borrower_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers of the latest load in behaviour segments (k-means over standardized features)."""
-    return models.borrower_segments(loan_detail_of_load(spark, data_dir, LATEST_LOAD))
+    path = new_table_root(spark, "borrower_features")
+    models.borrower_features(loan_detail_of_load(spark, data_dir, LATEST_LOAD)).write.parquet(path)
+    return models.borrower_segments(spark.read.parquet(path))
 
 
 def next_month_collections(spark: SparkSession, data_dir: str, month: str = "2024-05-01") -> DataFrame:

@@ -49,3 +49,8 @@ def test_merged_batches(spark, tmp_path):
         found = read_merged(spark, path, schema, batch + 1)
         assert sorted(r.n for r in found.collect()) == [n for n in range(batch + 1) if n != 4]
         assert len({f.split("batch_id=")[1].split("/")[0] for f in found.inputFiles()}) <= 4
+
+
+def test_segments_are_learned_from_stored_features(spark, sf0001):
+    """Learning reads its rows many times, so they must not stand for the whole loan detail."""
+    assert all("/borrower_features-" in f for f in models.borrower_segmentation(spark, sf0001).inputFiles())
