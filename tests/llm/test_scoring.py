@@ -109,6 +109,30 @@ def test_likelihood_equals_a_plain_two_word_model(spark):
         assert np.abs(found - expected).mean() < 0.01 * np.abs(expected).mean()
 
 
+def test_hashes_tell_words_apart():
+    rng = random.Random(8)
+    long = "ab" * 40_000  # runs over the limit of what is hashed at a time
+    own = [rng.choice(["ab", "ba", "abc", "cab", "É", "é", "AB", long, long + "a"]) for _ in range(60)]
+    text = "".join(w + rng.choice([" ", "\n", " \t", "\r\v\f", "\u00a0 "]) for w in own)
+    codes, words = ngram_filter.tokens(text).tolist(), [*lower_words(text), b"\n"]
+    assert len(codes) == len(words) and len(set(codes)) == len(set(words)) == len(set(zip(codes, words)))
+
+
+def test_rare_pairs_are_answered_for_many_texts_at_once(spark):
+    marks = np.repeat(np.arange(200, dtype=np.uint8), 2)  # two pairs of each of 200 texts
+    codes = np.sort(np.random.default_rng(9).integers(0, 2**60, 400).astype(np.uint64))
+    rest = ngram_filter.CountFilter.region(codes, np.full(400, 3), 1 << 14)
+    model = ngram_filter.Model(ngram_filter.CountFilter(np.zeros((1, 8), np.uint8)), codes[:0], np.zeros(0, np.int64), 1000, 100)
+    asked = [(0, bytearray(ngram_filter._planes(codes)), bytearray(np.stack([np.full(400, 2, np.uint8), marks]).tobytes()))]
+    texts = spark.createDataFrame([(7, asked)], "_row long, asked array<struct<region: int, codes: binary, marks: binary>>")
+    rare = spark.createDataFrame([(0, bytearray(rest.tobytes()))], "region int, rest binary")
+    answers = ngram_filter._rare_answers(texts, spark.sparkContext.broadcast(model), rare)
+    assert answers.count() == 1
+    gained = {r["_row"]: r["gained"] for r in ngram_filter._rare_pairs(answers).collect()}
+    expected = 2 * math.log10(1 + 2.5 / (ngram_filter.PRIOR * model.smoothed(2.5)))
+    assert set(gained) == set(range(7, 207)) and math.isclose(np.median([*gained.values()]), expected, rel_tol=1e-6)
+
+
 def test_filter_counts():
     codes = np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64)
     times = np.random.default_rng(4).zipf(1.7, 20_000)
