streaming_daily_merge: compute all announced loads in one pass

Symptom: The merge read and de-duplicated all repayments again for each load that it caught up on.
Evidence: 1,683,969 rows read and 101 MB shuffled on 341,550 payments with four loads; each load had its own scan, two shuffles of the payments and a snapshot write.
Fix: The loan detail takes several loads at once, and the stream stores the details of all announced loads in one write before it merges them one by one. A load without loans is still refused after the earlier ones are committed.
Effect: at 1 GB of input CPU 2902 -> 1141 s, shuffle 10.85 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.53 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 1141 -> 336 MB; at 6 GB of input CPU 12970 -> 5761 s, shuffle 65.55 -> 26.30 GB, spill 0.00 -> 0.00 GB, read 23.84 -> 9.21 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 2607 -> 1360 s, shuffle 9.88 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.49 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 1074 -> 994 MB.

@@ -49,13 +49,19 @@ def loan_detail_from_clean(customers: DataFrame, loans: DataFrame, payments: Dat
     return _with_borrower(metrics, customers, DETAIL_COLUMNS)
 
 
-def loan_detail(raw_customers: DataFrame, raw_loans: DataFrame, raw_payments: DataFrame) -> DataFrame:
+def loan_detail(
+    raw_customers: DataFrame, raw_loans: DataFrame, raw_payments: DataFrame, loads: Sequence[str] | None = None
+) -> DataFrame:
     """The 18-column loan detail from raw customer, loan and repayment records.
 
     Customers are cleaned (names capitalized, repeats dropped), loans and payments
     de-duplicated, and the metrics attached per loan record. Unordered: sort only
-    the final report.
+    the final report. With ``loads``, customers and loans carry their ``load_date`` and
+    payments their ``landed_at``, and one pass gives the detail of all those loads (see
+    ``loan_detail_by_load``).
     """
+    if loads is not None:
+        return loan_detail_by_load(raw_customers, raw_loans, raw_payments, loads)
     return loan_detail_from_clean(
         clean_customers(raw_customers), distinct_loans(raw_loans), distinct_payments(raw_payments)
     )

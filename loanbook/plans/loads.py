@@ -157,6 +157,13 @@ def persist_snapshots(store: VersionedTable, stacked: DataFrame) -> Callable[[st
     return lambda d: store.spark.read.schema(DETAIL_SCHEMA).parquet(f"{path}/load_date={d}")
 
 
+def stored_detail(store: VersionedTable, stacked: DataFrame) -> DataFrame:
+    """Stores the detail of several loads in one write and reads it back; a load without rows simply has none."""
+    path = f"{store.root}/snapshots-{time.time_ns()}"
+    stacked.write.partitionBy("load_date").parquet(path)
+    return store.spark.read.schema(stacked.schema).parquet(path)
+
+
 def run_loads(
     store: VersionedTable,
     stacked_detail: Callable[[list[str]], DataFrame],

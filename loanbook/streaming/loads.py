@@ -3,7 +3,9 @@
 Loan and customer deliveries land as any number of files below folders named by
 ``load_date``. Once both are complete, a marker file announces the date. A
 streaming query over the markers merges each announced load, in date order, from
-all files of its date and the payments landed before it. The history's commit log
+all files of its date and the payments landed before it. The details of all loads
+announced since the last batch are computed together, so that catching up on many
+days reads the payments once. The history's commit log
 records every merged load, so a restarted stream neither repeats a load (it is
 already committed) nor skips one (the stream's checkpoint only advances after the
 merges are committed). A date announced after a later one was merged is an error.
@@ -19,8 +21,8 @@ from pyspark.sql import types as T
 
 from loanbook.functions import utc_instant
 from loanbook.operators.detail import loan_detail
-from loanbook.plans.loads import daily_load
-from loanbook.schemas import CUSTOMER_RECORD, LOAN_RECORD, REPAYMENT_FIELDS
+from loanbook.plans.loads import daily_load, stored_detail
+from loanbook.schemas import CUSTOMER_RECORD, DETAIL_COLUMNS, LOAN_RECORD
 from loanbook.sources.store import VersionedTable
 
 _LOAD = T.StructField("load_date", T.DateType())
@@ -48,17 +50,19 @@ def merge_deliveries(
     """
     markers = spark.readStream.schema(T.StructType([_LOAD])).parquet(marker_dir)
 
-    def of_day(path: str, record: T.StructType, day: _dt.date) -> DataFrame:
-        files = spark.read.schema(T.StructType(record.fields + [_LOAD])).parquet(path)
-        return files.where(F.col("load_date") == F.lit(day)).drop("load_date")
+    def delivered(path: str, record: T.StructType) -> DataFrame:
+        return spark.read.schema(T.StructType(record.fields + [_LOAD])).parquet(path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = {c.load_date for c in store.commits() if c.load_date}
-        for (day,) in sorted(batch.distinct().collect()):
-            if str(day) not in done:
-                landed = payments.where(F.col("landed_at") < F.lit(utc_instant(day))).select(*REPAYMENT_FIELDS)
-                detail = loan_detail(of_day(customer_dir, CUSTOMER_RECORD, day), of_day(loan_dir, LOAN_RECORD, day), landed)
-                daily_load(store, detail, str(day), utc_instant(day))
+        days = [day for (day,) in sorted(batch.distinct().collect()) if str(day) not in done]
+        if not days:
+            return
+        detail = loan_detail(delivered(customer_dir, CUSTOMER_RECORD), delivered(loan_dir, LOAN_RECORD), payments, days)
+        details = stored_detail(store, detail)
+        for day in days:
+            of_day = details.where(F.col("load_date") == F.lit(day)).select(*DETAIL_COLUMNS)
+            daily_load(store, of_day, str(day), utc_instant(day), persist=False)
 
     query = (
         markers.writeStream.option("checkpointLocation", checkpoint)
