unapplied_payment_matches: find the unapplied payments once, then match only their amounts

Symptom: The job shuffled several times as much as it read to match a few hundred payments.
Evidence: On 341,550 payments 1,479,696 rows were read and 67 MB shuffled (82 MB read back). The payments without a loan were worked out three times, each time with two shuffles of all payments, and loans were counted for amounts that no such payment has.
Fix: Payments without a loan are found before repeats are removed and stored once, so Spark plans their joins by true size. Loans take part only if a payment has their instalment. Lookups stay dealt by loan and date, so a loan with very many payments is still spread.
Effect: at 1 GB of input CPU 2085 -> 1331 s, shuffle 9.09 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.37 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 674 -> 604 MB; at 6 GB of input CPU 11570 -> 6974 s, shuffle 55.35 -> 25.16 GB, spill 0.06 -> 0.00 GB, read 13.09 -> 8.26 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1563 -> 1348 s, shuffle 8.07 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.34 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -74,7 +74,8 @@ def unapplied_payment_matches(orphans: DataFrame, loans: DataFrame, records: Dat
     payment of its own in that month. ``records`` are all landed payments. Many loans and
     payments can share an amount, so they are never paired: running sums over the
     origination dates count the loans that fit, and sum up hashes of their ids. Of a
-    single loan, that sum is its own hash.
+    single loan, that sum is its own hash. Only loans with an amount that some payment
+    has are looked at.
     """
     plain = lambda c: F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     day, code = strict_date("PaymentDate"), F.xxhash64("LoanID").cast("decimal(20,0)")
@@ -84,6 +85,7 @@ def unapplied_payment_matches(orphans: DataFrame, loans: DataFrame, records: Dat
 
     by_id = loans.groupBy(plain("LoanID").alias("id")).agg(F.count(F.lit(1)).alias("same_id"), F.min("LoanID").alias("id_loan"))
     terms = loans.select("LoanID", money("EMIAmount").alias("cents"), strict_date("OriginationDate").alias("day"), code.alias("code")).where("cents > 0 AND day IS NOT NULL")
+    terms = terms.join(asked.where("day IS NOT NULL").select("cents").distinct(), "cents", "left_semi")
     own = records.where("PaymentAmount > 0").select("LoanID", F.trunc(day, "month").alias("month")).where("month IS NOT NULL").distinct()
     begun = terms.groupBy("cents", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("code").alias("code"))
     busy = terms.join(own, "LoanID").groupBy("cents", "month", "day").agg(F.count(F.lit(1)).alias("busy"), F.sum("code").alias("busy_code"))

@@ -25,6 +25,7 @@ from loanbook.functions import (
     utc_instant,
     utc_midnight,
 )
+from loanbook.operators.cleaning import distinct_payments
 from loanbook.operators.metrics import partial_payment_days, payment_days, payments_with_day_attributes
 
 # Scale used to sum doubles that came out of exact decimal arithmetic (penalties
@@ -368,16 +369,19 @@ def duplicate_payment_references(payments: DataFrame) -> DataFrame:
 
 
 def orphan_repayments(payments: DataFrame, loan_snapshots: DataFrame) -> DataFrame:
-    """Payments whose LoanID is NULL or matches no loan of any load.
+    """Distinct payments whose LoanID is NULL or matches no loan of any load.
 
     The loans are looked up once per payment date, and payments are joined on both,
-    so that a loan with a large share of all payments is spread over its dates.
+    so that a loan with a large share of all payments is spread over its dates. Repeats
+    are removed last, when only the few payments without a loan are left.
     """
     known = loan_snapshots.select("LoanID").where(F.col("LoanID").isNotNull()).distinct()
-    unknown = payments.select("LoanID", "PaymentDate").distinct().join(known, "LoanID", "left_anti")
+    # Dealt by both columns: if Spark looks the loans up before the distinct, that must not gather a loan's payments.
+    dates = payments.select("LoanID", "PaymentDate").repartition("LoanID", "PaymentDate").distinct()
+    unknown = dates.join(known, "LoanID", "left_anti")
     unknown = unknown.select(F.col("LoanID").alias("_loan"), F.col("PaymentDate").alias("_date"))
     same = F.col("LoanID").eqNullSafe(F.col("_loan")) & F.col("PaymentDate").eqNullSafe(F.col("_date"))
-    orphans = payments.join(unknown, same, "left_semi")
+    orphans = distinct_payments(payments.join(unknown, same, "left_semi"))
     reason = F.when(F.col("LoanID").isNull(), "null_loan").otherwise("unknown_loan")
     return orphans.withColumn("reason", reason)
 

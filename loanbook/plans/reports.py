@@ -140,7 +140,7 @@ def duplicate_payment_references(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def orphan_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.orphan_repayments(_all_distinct_payments(spark, data_dir), _loan_snapshots(spark, data_dir))
+    return reports.orphan_repayments(all_payments(spark, data_dir), _loan_snapshots(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +195,16 @@ def delivery_drift(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> Dat
 
 
 def unapplied_payment_matches(spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD) -> DataFrame:
-    """A proposed loan for each payment that names no known loan."""
+    """A proposed loan for each payment that names no known loan.
+
+    The payments without a loan are stored first: the matching needs them several times,
+    and Spark then plans its joins by their true size.
+    """
     loans = single_record_loans(tables.loans_of_load(_loan_snapshots(spark, data_dir), load_date))
-    return matching.unapplied_payment_matches(orphan_repayments(spark, data_dir), loans, all_payments(spark, data_dir))
+    orphans = orphan_repayments(spark, data_dir)
+    root = new_table_root(spark, "unapplied_payments")
+    orphans.write.parquet(root)
+    return matching.unapplied_payment_matches(spark.read.schema(orphans.schema).parquet(root), loans, all_payments(spark, data_dir))
 
 
 def loan_status_transitions(spark: SparkSession, data_dir: str, loads=DAILY_LOADS) -> DataFrame:

@@ -3,6 +3,9 @@
 import datetime as dt
 
 from loanbook.operators import reports
+from loanbook.plans import reports as jobs
+from loanbook.schemas import REPAYMENT_RECORD
+from loanbook.sources import tables
 
 
 def test_missed_instalments(spark):
@@ -28,3 +31,26 @@ def test_missed_instalments(spark):
         "closed": (2, 2, 0),
         "never paid": (0, 0, 0),
     }
+
+
+def test_orphans_with_nulls_and_repeats_come_once(spark):
+    known, unknown = ("L1", "2024-01-10", 1.0, None, None, None), ("L2", "2024-01-10", 1.0, None, None, None)
+    rows = [known, ("L1", None, *known[2:]), unknown, ("L2", None, *unknown[2:]), (None, "2024-01-10", 1.0, None, None, "R"), (None,) * 6]
+    loans = spark.createDataFrame([("L1",), ("L1",), (None,)], "LoanID string")
+    found = reports.orphan_repayments(spark.createDataFrame(rows * 2, REPAYMENT_RECORD), loans).collect()
+    reason = lambda r: "null_loan" if r[0] is None else "unknown_loan"
+    assert len(found) == 4 and {tuple(r) for r in found} == {(*r, reason(r)) for r in rows[2:]}
+
+
+def test_matching_unapplied_payments_reads_few_times(spark, sf0001, monkeypatch):
+    """Once to look the loans up, once for the payments without one, and once for the months in which loans were paid."""
+    read, payments = spark.sparkContext.accumulator(0), jobs.all_payments
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(jobs, "all_payments", lambda *given: (rows := payments(*given)).mapInArrow(counted, rows.schema))
+    jobs.unapplied_payment_matches(spark, sf0001).collect()
+    assert read.value <= 3 * tables.read_table(spark, sf0001, tables.REPAYMENT_RECORDS).count()
